@@ -35,15 +35,15 @@ def running_aggregate(
     strict: bool,
     bucket: str,
 ) -> DataFrame:
-    """Add ``name``: the sum or max of ``value`` over rows of the same ``keys`` whose
-    numeric ``order`` is below (``strict``) or at most the row's own.
+    """Add ``name``: the sum, max or min of ``value`` over rows of the same ``keys``
+    whose numeric ``order`` is below (``strict``) or at most the row's own.
 
     ``bucket`` is a column that is non-decreasing in ``order`` (see
     :func:`bucket_of`).  Keys must be non-null.  A sum over no rows is 0, a
-    max over no rows is null.
+    max or min over no rows is null.
     """
     keys = list(keys)
-    agg = {"sum": F.sum, "max": F.max}[how]
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     upper = -1 if strict else Window.currentRow
     local_w = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
     local = agg(F.col(value)).over(local_w)
@@ -53,8 +53,10 @@ def running_aggregate(
     out = df.withColumn("_loc", local).join(offsets, on=[*keys, bucket], how="left")
     if how == "sum":
         combined = F.coalesce(F.col("_loc"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
-    else:
+    elif how == "max":
         combined = F.greatest(F.col("_loc"), F.col("_off"))
+    else:
+        combined = F.least(F.col("_loc"), F.col("_off"))
     return out.withColumn(name, combined).drop("_loc", "_off")
 
 
