@@ -55,17 +55,18 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 1000,
-    steps_per_check: int = 8,
+    steps_per_check: int = 5,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     Solves rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N)
     by power iteration until the L1 change of one step drops below
-    ``tolerance``.  Several steps share one plan between checkpoints; the
-    dangling mass enters each step as a scalar subquery.  Returns ``node`` and
-    ``rank`` (ranks sum to 1).
+    ``tolerance`` (the remaining error is then below ``tolerance * d / (1 - d)``).
+    Each step is checkpointed, so its plan reads the previous ranks as a
+    stored table; the dangling mass enters a step as a scalar subquery.
+    Returns ``node`` and ``rank`` (ranks sum to 1).
     """
     spark = edges.sparkSession
     w = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
@@ -92,15 +93,12 @@ def pagerank(
         )
 
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    done = 0
-    while done < max_iterations:
-        for _ in range(steps_per_check):
-            ranks = step(ranks.select("node", "_has_out", "rank"))
-        done += steps_per_check
-        ranks = _cut(ranks, spark)
-        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
-        if delta < tolerance:
-            break
+    for i in range(1, max_iterations + 1):
+        ranks = _cut(step(ranks.select("node", "_has_out", "rank")), spark)
+        if i % steps_per_check == 0:
+            delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
+            if delta < tolerance:
+                break
     return ranks.select("node", "rank")
 
 

@@ -22,11 +22,13 @@ def on_time_performance_by_route(flights: DataFrame) -> DataFrame:
     departure delay of delayed legs that departed."""
     f = flights.where(F.col("departureairport").isNotNull() & F.col("arrivalairport").isNotNull())
     delay = F.when(F.col("delaycode").isNotNull(), micros_between("actualdeparture", "scheduleddeparture"))
+    # Mean as an exact integer sum over a count, divided once.
+    mean_us = F.sum(delay).cast("double") / F.count(delay)
     return f.groupBy("departureairport", "arrivalairport", month_id("scheduleddeparture").alias("monthID")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(_cancelled()).alias("cancelled"),
         F.count_if(F.col("delaycode").isNotNull()).alias("delayed"),
-        (F.avg(delay) / F.lit(float(MICROS_PER_MINUTE))).alias("avg_delay_minutes"),
+        (mean_us / F.lit(float(MICROS_PER_MINUTE))).alias("avg_delay_minutes"),
     )
 
 
