@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.time import MICROS_PER_MINUTE, day_of, micros_between, minutes_between, month_id
+from fleetmart.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, day_of, micros_between, minutes_between, month_id
 from fleetmart.operators.dedup import surplus_rows
 from fleetmart.operators.ranking import top_k_with_ties
-from fleetmart.plans.kpis import daily_flight_kpis
+from fleetmart.plans.kpis import flight_measures
 
 
 
@@ -101,10 +101,15 @@ def top_reporters_per_month(logbook: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_delayed_aircraft(flights: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` aircraft with the most delayed minutes in each month, ties kept."""
-    per = daily_flight_kpis(flights).groupBy(month_id("timeID").alias("monthID"), "aircraftID").agg(
-        F.sum("delayedMinutes").alias("delayed_minutes")
-    )
+    """The ``k`` aircraft with the most delayed minutes in each month, ties kept.
+
+    Monthly minutes are the exact sum of the legs' delays in microseconds,
+    divided once, which is the sum of the daily values without float drift.
+    """
+    legs = flight_measures(flights.where(F.col("aircraftregistration").isNotNull()))
+    per = legs.groupBy(
+        month_id(day_of("scheduleddeparture")).alias("monthID"), F.col("aircraftregistration").alias("aircraftID")
+    ).agg((F.coalesce(F.sum("delay_us"), F.lit(0)) / F.lit(float(MICROS_PER_MINUTE))).alias("delayed_minutes"))
     return top_k_with_ties(per, ["monthID"], "delayed_minutes", k).select(
         "monthID", "aircraftID", "delayed_minutes", F.col("rank").cast("int")
     )
@@ -115,10 +120,17 @@ def cumulative_flight_hours(flights: DataFrame) -> DataFrame:
 
     The window runs over daily totals, one row per aircraft and day, so an
     aircraft's partition is bounded by the calendar, not by its flights.
+    Totals are carried as integer microseconds and divided once.
     """
-    daily = daily_flight_kpis(flights).select("aircraftID", "timeID", "flightHours")
+    legs = flight_measures(flights.where(F.col("aircraftregistration").isNotNull()))
+    daily = legs.groupBy(
+        F.col("aircraftregistration").alias("aircraftID"), day_of("scheduleddeparture").alias("timeID")
+    ).agg(F.sum("flight_us").alias("_us"))
     w = Window.partitionBy("aircraftID").orderBy("timeID").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("cumulative_hours", F.sum("flightHours").over(w))
+    hour = F.lit(float(MICROS_PER_HOUR))
+    return daily.select(
+        "aircraftID", "timeID", (F.col("_us") / hour).alias("flightHours"), (F.sum("_us").over(w) / hour).alias("cumulative_hours")
+    )
 
 
 def _fact_by_fleet(fact: DataFrame, aircraft_dim: DataFrame) -> DataFrame:
