@@ -93,43 +93,75 @@ def _layout(spark: SparkSession, job: str):
 
 
 def _built(spark: SparkSession, source_dir: str, job: str):
-    """Extract and build the star in a fresh run folder; returns the layout."""
-
+    """Build the whole star from the sources in a fresh run folder; returns the layout."""
     layout = _layout(spark, job)
     etl.extract_sources(spark, source_dir, layout, etl.STAR_INPUTS)
     etl.build_star_schema(spark, layout)
     return layout
 
 
-def aircraft_utilization_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stages the star (writing rejects and overflow report) and returns AircraftUtilization."""
+STAR_SOURCES = ["flights", "maintenanceevents", "technicallogbookorders", "aircraft_lookup", "personnel_lookup"]
+
+
+def _utilization_run(spark: SparkSession, source_dir: str, job: str) -> RunLayout:
+    """Stage the aircraft and day dimensions and the utilization fact with its
+    rejects and overflow report, reading the sources directly."""
+    layout = _layout(spark, job)
+    src = read_sources(spark, source_dir, STAR_SOURCES)
+    dims = etl.stage_dimensions(spark, layout, src, ["AircraftDimension", "TemporalDimension"])
+    checked = etl.stage_utilization(spark, layout, src, dims)
+    etl.stage_overflow(layout, checked, None)
+    checked.unpersist()
+    return layout
+
 
-    layout = _built(spark, source_dir, "aircraft_utilization_fact")
+def _logbook_run(spark: SparkSession, source_dir: str, job: str) -> RunLayout:
+    layout = _layout(spark, job)
+    src = read_sources(spark, source_dir, STAR_SOURCES)
+    dims = etl.stage_dimensions(spark, layout, src, ["AircraftDimension", "PeopleDimension", "Months"])
+    checked = etl.stage_logbook(spark, layout, src, dims)
+    etl.stage_overflow(layout, None, checked)
+    checked.unpersist()
+    return layout
+
+
+def aircraft_utilization_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages AircraftUtilization (with rejects and overflow report) and returns it."""
+    layout = _utilization_run(spark, source_dir, "aircraft_utilization_fact")
     return read_stage(spark, layout.transformed, "AircraftUtilization")
 
 
 def logbook_reporting_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _built(spark, source_dir, "logbook_reporting_fact")
+    layout = _logbook_run(spark, source_dir, "logbook_reporting_fact")
     return read_stage(spark, layout.transformed, "LogBookReporting")
 
 
 def utilization_fk_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _built(spark, source_dir, "utilization_fk_rejects")
+    layout = _utilization_run(spark, source_dir, "utilization_fk_rejects")
     return read_stage(spark, layout.reports, "utilization_fk_rejects")
 
 
 def logbook_fk_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _built(spark, source_dir, "logbook_fk_rejects")
+    layout = _logbook_run(spark, source_dir, "logbook_fk_rejects")
     return read_stage(spark, layout.reports, "logbook_fk_rejects")
 
 
 def overflow_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _built(spark, source_dir, "overflow_report")
+    layout = _layout(spark, "overflow_report")
+    src = read_sources(spark, source_dir, STAR_SOURCES)
+    dims = etl.stage_dimensions(spark, layout, src)
+    u_checked = etl.stage_utilization(spark, layout, src, dims)
+    l_checked = etl.stage_logbook(spark, layout, src, dims)
+    etl.stage_overflow(layout, u_checked, l_checked)
     return read_stage(spark, layout.reports, "overflow")
 
 
 def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _built(spark, source_dir, "audit_constraints")
+    layout = _layout(spark, "audit_constraints")
+    src = read_sources(spark, source_dir, STAR_SOURCES)
+    dims = etl.stage_dimensions(spark, layout, src)
+    etl.stage_utilization(spark, layout, src, dims).unpersist()
+    etl.stage_logbook(spark, layout, src, dims).unpersist()
     return etl.audit(spark, layout)
 
 
@@ -170,9 +202,9 @@ def resume_etl(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validates the sources as read, writing clean and rejected tables and the report."""
     layout = _layout(spark, "validate_all")
-    etl.extract_sources(spark, source_dir, layout)
-    return etl.validate(spark, layout).select("rule", "table_name", "severity", "violations")
+    return etl.validate(spark, layout, source_dir).select("rule", "table_name", "severity", "violations")
 
 
 def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,7 +398,7 @@ def block_time_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fact_and_aircraft(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    layout = _built(spark, source_dir, job)
+    layout = _utilization_run(spark, source_dir, job)
     return read_stage(spark, layout.transformed, "AircraftUtilization"), read_stage(spark, layout.transformed, "AircraftDimension")
 
 

@@ -124,26 +124,32 @@ def read_zone(spark: SparkSession, zone: Zone, names: list[str]) -> dict[str, Da
 # ------------------------------------------------------------------ validate
 
 
-def validate(spark: SparkSession, layout: RunLayout) -> DataFrame:
-    """Run the chained business rules over the raw zone.
-
-    Writes clean tables (the lookups are copied unchanged), rejected rows
-    tagged with their rule, and the rule report.  Intermediate results are
-    staged in a scratch zone so each rule starts from a short plan.
+def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = None) -> DataFrame:
+    """Run the chained business rules over the raw zone (or, given
+    ``source_dir``, over the sources read directly).
+
+    Writes clean tables (the lookups and slots are copied unchanged), the
+    rejected rows of each table tagged with their rule, and the rule report.
+    Each table's tagged rows are staged once in a scratch zone and both its
+    clean and rejected outputs read that copy.
     """
-    raw = read_zone(spark, layout.raw, VALIDATED)
+    if source_dir is None:
+        raw = read_zone(spark, layout.raw, VALIDATED)
+        copied = {n: read_stage(spark, layout.raw, n, schemas.SOURCES[n]) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
+    else:
+        raw = {n: read_source(spark, source_dir, n) for n in VALIDATED}
+        copied = {n: read_source(spark, source_dir, n) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
-        stage(df, layout.scratch, name)
-        return read_stage(spark, layout.scratch, name)
+        stage(df, layout.scratch, f"validated_{name}")
+        return read_stage(spark, layout.scratch, f"validated_{name}")
 
     outcome = rules.validate_all(raw, materialize)
-    for name, df in outcome.clean.items():
+    for name in VALIDATED:
+        stage(outcome.clean(name), layout.clean, name)
+        stage(outcome.rejected(name), layout.rejected, name)
+    for name, df in copied.items():
         stage(df, layout.clean, name)
-    for name in ("slots", "aircraft_lookup", "personnel_lookup"):
-        stage(read_stage(spark, layout.raw, name, schemas.SOURCES[name]), layout.clean, name)
-    for name, df in outcome.rejected.items():
-        stage(df, layout.rejected, name)
     stage(outcome.report, layout.reports, "validation")
     mark_phase(spark, layout, "validate")
     return read_stage(spark, layout.reports, "validation")
@@ -152,47 +158,77 @@ def validate(spark: SparkSession, layout: RunLayout) -> DataFrame:
 # ------------------------------------------------------------------ transform
 
 
+def stage_dimensions(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], names=None) -> dict[str, DataFrame]:
+    """Stage the requested dimensions (all four by default) and return them read back."""
+    names = set(names or ["AircraftDimension", "PeopleDimension", "TemporalDimension", "Months"])
+    flights, events, logbook = src["flights"], src["maintenanceevents"], src["technicallogbookorders"]
+    out = layout.transformed
+    if "AircraftDimension" in names:
+        stage(warehouse.aircraft_dimension(flights, logbook, src["aircraft_lookup"]), out, "AircraftDimension")
+    if "PeopleDimension" in names:
+        stage(warehouse.people_dimension(logbook, src["personnel_lookup"]), out, "PeopleDimension")
+    if names & {"TemporalDimension", "Months"}:
+        stage(warehouse.temporal_dimension(flights, events, logbook), out, "TemporalDimension")
+    if "Months" in names:
+        stage(warehouse.months_dimension(read_stage(spark, out, "TemporalDimension")), out, "Months")
+    present = [n for n in ["AircraftDimension", "PeopleDimension", "TemporalDimension", "Months"]
+               if n in names or (n == "TemporalDimension" and "Months" in names)]
+    return {n: read_stage(spark, out, n) for n in present}
+
+
+def stage_utilization(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Stage AircraftUtilization, its key rejects (CSV per failed column) and
+    its overflow counts; returns the key-checked rows before rounding."""
+    checked = warehouse.utilization_checked(
+        src["flights"], src["maintenanceevents"], dims["AircraftDimension"], dims["TemporalDimension"]
+    ).persist()
+    stage(warehouse.aircraft_utilization_fact(checked), layout.transformed, "AircraftUtilization")
+    rejects = warehouse.utilization_rejects(checked)
+    stage(rejects, layout.reports, "utilization_fk_rejects")
+    staged_rejects = read_stage(spark, layout.reports, "utilization_fk_rejects")
+    for column in ("aircraftID", "timeID"):
+        write_rejects(staged_rejects.where(F.col("failed_column") == column), layout.rejects_folder, f"AircraftUtilization_{column}_errors")
+    return checked
+
+
+def stage_logbook(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Stage LogBookReporting and its key rejects; returns the checked rows."""
+    checked = warehouse.logbook_checked(
+        src["technicallogbookorders"], dims["AircraftDimension"], dims["Months"], dims["PeopleDimension"]
+    ).persist()
+    stage(warehouse.logbook_reporting_fact(checked), layout.transformed, "LogBookReporting")
+    stage(warehouse.logbook_rejects(checked), layout.reports, "logbook_fk_rejects")
+    staged_rejects = read_stage(spark, layout.reports, "logbook_fk_rejects")
+    for column in ("aircraftID", "monthID", "personID"):
+        write_rejects(staged_rejects.where(F.col("failed_column") == column), layout.rejects_folder, f"LogBookReporting_{column}_errors")
+    return checked
+
+
+def stage_overflow(layout: RunLayout, u_checked: DataFrame | None, l_checked: DataFrame | None) -> None:
+    stage(warehouse.overflow_report(u_checked, l_checked), layout.reports, "overflow")
+
+
 def build_star_schema(spark: SparkSession, layout: RunLayout, source_zone: Zone | None = None) -> DataFrame:
     """Build and stage the six warehouse tables from staged sources.
 
     Dimensions are staged first and read back, so the facts join against
     the stored dimensions instead of recomputing them.  The key-checked
-    aircraft-day and logbook rows are staged once and feed the facts, their
-    rejects and the overflow report.  Returns table_name and rows.
+    aircraft-day and logbook rows are computed once (kept in memory, and
+    recomputed from their inputs if an executor is lost) and feed the facts,
+    their rejects and the overflow report.  Returns table_name and rows.
     """
-    zone = source_zone or layout.raw
-    src = read_zone(spark, zone, STAR_INPUTS)
-    flights, events, logbook = src["flights"], src["maintenanceevents"], src["technicallogbookorders"]
-    out = layout.transformed
-    stage(warehouse.aircraft_dimension(flights, logbook, src["aircraft_lookup"]), out, "AircraftDimension")
-    stage(warehouse.people_dimension(logbook, src["personnel_lookup"]), out, "PeopleDimension")
-    stage(warehouse.temporal_dimension(flights, events, logbook), out, "TemporalDimension")
-    temporal = read_stage(spark, out, "TemporalDimension")
-    stage(warehouse.months_dimension(temporal), out, "Months")
-    aircraft = read_stage(spark, out, "AircraftDimension")
-    people = read_stage(spark, out, "PeopleDimension")
-    months = read_stage(spark, out, "Months")
-
-    stage(warehouse.utilization_checked(flights, events, aircraft, temporal), layout.scratch, "utilization_checked")
-    stage(warehouse.logbook_checked(logbook, aircraft, months, people), layout.scratch, "logbook_checked")
-    u_checked = read_stage(spark, layout.scratch, "utilization_checked")
-    l_checked = read_stage(spark, layout.scratch, "logbook_checked")
-    stage(warehouse.aircraft_utilization_fact(u_checked), out, "AircraftUtilization")
-    stage(warehouse.logbook_reporting_fact(l_checked), out, "LogBookReporting")
-
-    u_rej = warehouse.utilization_rejects(u_checked)
-    l_rej = warehouse.logbook_rejects(l_checked)
-    for column in ("aircraftID", "timeID"):
-        write_rejects(u_rej.where(F.col("failed_column") == column), layout.rejects_folder, f"AircraftUtilization_{column}_errors")
-    for column in ("aircraftID", "monthID", "personID"):
-        write_rejects(l_rej.where(F.col("failed_column") == column), layout.rejects_folder, f"LogBookReporting_{column}_errors")
-    stage(u_rej, layout.reports, "utilization_fk_rejects")
-    stage(l_rej, layout.reports, "logbook_fk_rejects")
-    stage(warehouse.overflow_report(u_checked, l_checked), layout.reports, "overflow")
+    src = read_zone(spark, source_zone or layout.raw, STAR_INPUTS)
+    dims = stage_dimensions(spark, layout, src)
+    u_checked = stage_utilization(spark, layout, src, dims)
+    l_checked = stage_logbook(spark, layout, src, dims)
+    stage_overflow(layout, u_checked, l_checked)
+    u_checked.unpersist()
+    l_checked.unpersist()
+    flights, logbook = src["flights"], src["technicallogbookorders"]
     stage(warehouse.aircraft_lookup_misses(flights, logbook, src["aircraft_lookup"]), layout.reports, "aircraft_lookup_misses")
     stage(warehouse.personnel_lookup_misses(logbook, src["personnel_lookup"]), layout.reports, "personnel_lookup_misses")
     mark_phase(spark, layout, "transform")
-    return _counts(spark, out, schemas.LOAD_ORDER)
+    return _counts(spark, layout.transformed, schemas.LOAD_ORDER)
 
 
 def staged_star(spark: SparkSession, layout: RunLayout) -> dict[str, DataFrame]:

@@ -42,11 +42,11 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _risk_pipeline(categorical: list[str], label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + ["f_block"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_and_score(train: DataFrame, score: DataFrame, categorical: list[str], label: str, model_path: str) -> DataFrame:

@@ -227,108 +227,118 @@ RULE_COLUMNS = {
 
 @dataclass
 class Validation:
-    """Outcome of the chained run: clean tables, rejected rows and the report."""
+    """Outcome of the chained run: tables tagged with the rule that dropped each
+    row (``rule`` null for survivors), and the per-rule report."""
 
-    clean: dict[str, DataFrame]
-    rejected: dict[str, DataFrame]
+    tagged: dict[str, DataFrame]
     report: DataFrame
 
+    def clean(self, table: str) -> DataFrame:
+        df = self.tagged[table]
+        return df.where(F.col("rule").isNull()).drop("rule")
 
-def _unique_split(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Survivors (first row per key) and the surplus rows of ``df``."""
+    def rejected(self, table: str) -> DataFrame:
+        return self.tagged[table].where(F.col("rule").isNotNull())
+
+
+def first_failing(df: DataFrame, rule_ids: list[str]) -> Column:
+    """The first of ``rule_ids`` (row rules, in order) the row breaks, or null.
+
+    Applying row rules one after another, each to the survivors of the last,
+    drops a row under the first rule it breaks, so one pass can tag them all.
+    """
+    tag = F.lit(None).cast("string")
+    for r in reversed(rule_ids):
+        tag = F.when(ROW_RULES[r][1](df), F.lit(r)).otherwise(tag)
+    return tag
+
+
+def _unique_tagged(df: DataFrame, key: str, rule: str) -> DataFrame:
+    """``df`` with ``rule`` set on every row but the first per key."""
     survivors = keep_first(df, [key])
-    # The surplus is the input minus one copy of each survivor.
-    surplus = df.exceptAll(survivors)
-    return survivors, surplus
+    surplus = df.exceptAll(survivors).withColumn("rule", F.lit(rule))
+    return survivors.withColumn("rule", F.lit(None).cast("string")).unionByName(surplus)
+
+
+def _then(tagged: DataFrame, rule_col: Column) -> DataFrame:
+    """Tag survivors of ``tagged`` with ``rule_col`` (rows already tagged keep theirs)."""
+    return tagged.withColumn("rule", F.coalesce(F.col("rule"), rule_col))
 
 
 def validate_all(tables: dict[str, DataFrame], materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> Validation:
     """Apply the rules in :data:`RULE_ORDER`, each to the survivors of the last.
 
     ``tables`` maps source names to frames (missing tables may be empty
-    frames).  A rule whose columns are absent is reported ``skipped``.
-    ``materialize`` may stage an intermediate table and return it read back;
-    the run calls it after each table's rules so long chains stay short.
-    Returns clean tables, rejected rows tagged with ``rule``, and one report
-    row per rule: rule, table_name, severity, violations, status.
+    frames).  A rule whose table or columns are absent is reported
+    ``skipped``.  Row rules are evaluated together as first-failing tags;
+    uniqueness, BR9 and BR16 see exactly the survivors the order gives them.
+    ``materialize`` may stage a tagged table and return it read back, so each
+    table's chain is computed once however many outputs read it.
     """
     spark = next(iter(tables.values())).sparkSession
-    cur = dict(tables)
-    rejected_parts: dict[str, list[DataFrame]] = {t: [] for t in tables}
-    counts: list[DataFrame] = []
-    status: dict[str, str] = {}
     mat = materialize or (lambda df, name: df)
+    status = {r: "applied" for r in RULE_ORDER}
 
     def usable(rule: str) -> bool:
         table = RULE_TABLE[rule]
-        return table in cur and all(c in cur[table].columns for c in RULE_COLUMNS[rule])
-
-    def record(rule: str, rows: DataFrame) -> None:
-        table = RULE_TABLE[rule]
-        tagged = rows.withColumn("rule", F.lit(rule))
-        rejected_parts[table].append(tagged)
-        counts.append(rows.agg(F.count(F.lit(1)).alias("violations")).withColumn("rule", F.lit(rule)))
-
-    def skip(rule: str) -> None:
-        status[rule] = "skipped"
-
-    for rule in RULE_ORDER:
-        if not usable(rule):
-            skip(rule)
-            continue
-        status[rule] = "applied"
-        table = RULE_TABLE[rule]
-        df = cur[table]
-        if rule in UNIQUE_KEYS:
-            kept, dropped = _unique_split(df, UNIQUE_KEYS[rule][1])
-            kept = mat(kept, f"{rule}_{table}")
-            record(rule, dropped)
-            cur[table] = kept
-        elif rule in ROW_RULES:
-            flag = ROW_RULES[rule][1](df)
-            marked = mat(df.withColumn("_viol", flag), f"{rule}_{table}")
-            record(rule, marked.where("_viol").drop("_viol"))
-            cur[table] = marked.where(~F.col("_viol")).drop("_viol")
-        elif rule == "BR8":
-            repaired = mat(repair_interruption_dates(df), f"{rule}_{table}")
-            counts.append(
-                repaired.agg(F.count_if(F.col("date_status") == "repaired").alias("violations")).withColumn("rule", F.lit(rule))
-            )
-            cur[table] = repaired.drop("date_status")
-        elif rule == "BR9a":
-            flights = cur.get("flights")
-            tagged = mat(interruption_failures(df, flights), f"{rule}_{table}")
-            record("BR9a", tagged.where(F.col("failure") == "missing_flight").drop("failure"))
-            cur[table] = tagged.where(F.col("failure").isNull() | (F.col("failure") == "not_delayed"))
-        elif rule == "BR9b":
-            if "failure" not in df.columns:
-                skip(rule)
-                continue
-            record("BR9b", df.where(F.col("failure") == "not_delayed").drop("failure"))
-            cur[table] = df.where(F.col("failure").isNull()).drop("failure")
-        elif rule == "BR16":
-            hits = overlapping_slots(df).drop("previous_arrival")
-            kept = mat(df.exceptAll(hits), f"{rule}_{table}")
-            record(rule, hits)
-            cur[table] = kept
-    if "failure" in cur.get("operationinterruption", spark.range(0)).columns:
-        cur["operationinterruption"] = cur["operationinterruption"].drop("failure")
-
-    report_rows = [
-        (r, RULE_TABLE[r], "warning" if r in SEVERITY_WARNING else "error", status[r]) for r in RULE_ORDER
-    ]
-    listed = spark.createDataFrame(report_rows, "rule string, table_name string, severity string, status string")
-    found = counts[0]
-    for c in counts[1:]:
-        found = found.unionByName(c)
-    report = listed.join(found, "rule", "left").select(
+        ok = table in tables and all(c in tables[table].columns for c in RULE_COLUMNS[rule])
+        if not ok:
+            status[rule] = "skipped"
+        return ok
+
+    def untagged(table: str) -> DataFrame:
+        return tables[table].withColumn("rule", F.lit(None).cast("string"))
+
+    tagged: dict[str, DataFrame] = {}
+    for rule in ("BR1", "BR2", "BR3", "BR4", "BR11"):
+        table, key = UNIQUE_KEYS[rule]
+        tagged[table] = _unique_tagged(tables[table], key, rule) if usable(rule) else untagged(table)
+    for table in ("workpackages", "workorders", "attachments"):
+        tagged[table] = mat(tagged[table], table)
+    flights_unique = mat(tagged["flights"], "flights_unique")
+    survivors_br11 = flights_unique.where(F.col("rule").isNull()).drop("rule")
+
+    lb = untagged("technicallogbookorders")
+    if usable("BR5"):
+        lb = _then(lb, first_failing(lb, ["BR5"]))
+    tagged["technicallogbookorders"] = mat(lb, "technicallogbookorders")
+
+    me = tagged["maintenanceevents"]
+    me_rules = [r for r in ("BR6", "BR7", "BR10a", "BR10b", "BR10c", "BR10d") if usable(r)]
+    tagged["maintenanceevents"] = mat(_then(me, first_failing(me, me_rules)), "maintenanceevents")
+
+    oi = untagged("operationinterruption")
+    if usable("BR8"):
+        oi = repair_interruption_dates(oi.drop("rule")).withColumn("rule", F.lit(None).cast("string"))
+    if usable("BR9a") and usable("BR9b"):
+        failed = interruption_failures(oi.drop("rule"), survivors_br11)
+        tag = F.when(F.col("failure") == "missing_flight", "BR9a").when(F.col("failure") == "not_delayed", "BR9b")
+        oi = failed.withColumn("rule", tag).drop("failure")
+    oi = mat(oi, "operationinterruption")
+    repaired = oi.agg(F.count_if(F.col("date_status") == "repaired").alias("violations")) if "date_status" in oi.columns else None
+    tagged["operationinterruption"] = oi.drop("date_status")
+
+    fl = flights_unique
+    fl_rules = [r for r in ("BR12", "BR13", "BR18", "BR14") if usable(r)]
+    fl = mat(_then(fl, first_failing(fl, fl_rules)), "flights_rows")
+    if usable("BR16"):
+        alive = fl.where(F.col("rule").isNull()).drop("rule")
+        hits = overlapping_slots(alive).drop("previous_arrival").withColumn("rule", F.lit("BR16"))
+        rest = alive.exceptAll(hits.drop("rule")).withColumn("rule", F.lit(None).cast("string"))
+        fl = fl.where(F.col("rule").isNotNull()).unionByName(hits).unionByName(rest)
+    if usable("BR17"):
+        fl = _then(fl, first_failing(fl, ["BR17"]))
+    tagged["flights"] = mat(fl, "flights")
+
+    counts = None
+    for table, df in tagged.items():
+        c = df.where(F.col("rule").isNotNull()).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+        counts = c if counts is None else counts.unionByName(c)
+    if repaired is not None:
+        counts = counts.unionByName(repaired.select(F.lit("BR8").alias("rule"), "violations"))
+    rows = [(r, RULE_TABLE[r], "warning" if r in SEVERITY_WARNING else "error", status[r]) for r in RULE_ORDER]
+    listed = spark.createDataFrame(rows, "rule string, table_name string, severity string, status string")
+    report = listed.join(counts, "rule", "left").select(
         "rule", "table_name", "severity", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"), "status"
     )
-    rejected = {}
-    for t, parts in rejected_parts.items():
-        if parts:
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p, allowMissingColumns=True)
-            rejected[t] = out
-    return Validation(clean=cur, rejected=rejected, report=report)
+    return Validation(tagged=tagged, report=report)

@@ -164,21 +164,30 @@ def logbook_rejects(checked: DataFrame) -> DataFrame:
     )
 
 
-def overflow_report(utilization_checked_rows: DataFrame, logbook_checked_rows: DataFrame) -> DataFrame:
+def overflow_report(utilization_checked_rows: DataFrame | None, logbook_checked_rows: DataFrame | None) -> DataFrame:
     """Rows above each measure's cap among rows that passed the key checks,
-    before capping (flight hours after rounding, delayed minutes before)."""
-    u = utilization_checked_rows.where(F.col("failed_column").isNull())
-    caps = schemas.MEASURE_CAPS["AircraftUtilization"]
-    tested = {c: F.col(c) for c in UTILIZATION_MEASURES}
-    tested["flightHours"] = F.bround(F.col("flightHours"), 0)
-    u_counts = u.agg(*[F.count_if(tested[c] > caps[c]).alias(c) for c in UTILIZATION_MEASURES])
-    stack = ", ".join(f"'{c}', {caps[c]}, `{c}`" for c in UTILIZATION_MEASURES)
-    u_rows = u_counts.selectExpr(f"stack({len(UTILIZATION_MEASURES)}, {stack}) as (measure, cap, rows_over)")
-    lcap = schemas.MEASURE_CAPS["LogBookReporting"]["counter"]
-    l_rows = logbook_checked_rows.where(F.col("failed_column").isNull()).agg(
-        F.lit("counter").alias("measure"), F.lit(lcap).alias("cap"), F.count_if(F.col("counter") > lcap).alias("rows_over")
-    )
-    return u_rows.unionByName(l_rows).select("measure", F.col("cap").cast("int"), F.col("rows_over").cast("long"))
+    before capping (flight hours after rounding, delayed minutes before).
+    Either fact may be omitted; its measures are then left out."""
+    parts = []
+    if utilization_checked_rows is not None:
+        u = utilization_checked_rows.where(F.col("failed_column").isNull())
+        caps = schemas.MEASURE_CAPS["AircraftUtilization"]
+        tested = {c: F.col(c) for c in UTILIZATION_MEASURES}
+        tested["flightHours"] = F.bround(F.col("flightHours"), 0)
+        u_counts = u.agg(*[F.count_if(tested[c] > caps[c]).alias(c) for c in UTILIZATION_MEASURES])
+        stack = ", ".join(f"'{c}', {caps[c]}, `{c}`" for c in UTILIZATION_MEASURES)
+        parts.append(u_counts.selectExpr(f"stack({len(UTILIZATION_MEASURES)}, {stack}) as (measure, cap, rows_over)"))
+    if logbook_checked_rows is not None:
+        lcap = schemas.MEASURE_CAPS["LogBookReporting"]["counter"]
+        parts.append(
+            logbook_checked_rows.where(F.col("failed_column").isNull()).agg(
+                F.lit("counter").alias("measure"), F.lit(lcap).alias("cap"), F.count_if(F.col("counter") > lcap).alias("rows_over")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("measure", F.col("cap").cast("int"), F.col("rows_over").cast("long"))
 
 
 # ---------------------------------------------------------------- the star
