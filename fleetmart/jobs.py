@@ -522,3 +522,21 @@ def flight_hours_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def aircraft_usage_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     flights, events = _src(spark, source_dir, "flights", "maintenanceevents")
     return models.aircraft_usage_clusters(flights, events)
+
+
+# ------------------------------------------------------------ further operational measures
+
+
+def delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+    (flights,) = _src(spark, source_dir, "flights")
+    return operations.delay_propagation(flights)
+
+
+def fleet_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    flights, events = _src(spark, source_dir, "flights", "maintenanceevents")
+    return operations.fleet_availability(flights, events)
+
+
+def reporter_workload_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    logbook, people, flights = _src(spark, source_dir, "technicallogbookorders", "personnel_lookup", "flights")
+    return reports.reporter_workload_by_airport(logbook, people, flights)

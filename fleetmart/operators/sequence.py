@@ -78,6 +78,9 @@ def previous_row(
     keys, order, values = list(keys), list(order), list(values)
     packed = F.struct(*[F.col(v).alias(v) for v in values])
     local_w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # The last row of each bucket is a grouped max, combined per task before
+    # the shuffle, so the summary moves at most one row per key and bucket
+    # from each task.
     last_in_bucket = (
         df.groupBy(*keys, bucket)
         .agg(F.max(F.struct(*[F.col(c) for c in order], packed.alias("_v"))).alias("_last"))

@@ -257,3 +257,22 @@ def block_time_outliers(flights: DataFrame, min_legs: int = 20, threshold: float
     return scored.where(dev > F.lit(threshold) * F.col("route_mad")).select(
         "flightid", *route, "block_minutes", "route_median", "route_mad"
     )
+
+
+def reporter_workload_by_airport(logbook: DataFrame, personnel_lookup: DataFrame, flights: DataFrame) -> DataFrame:
+    """Logbook reports per hundred departures, per home airport and month.
+
+    Reports are attributed to the reporters' home airports as in
+    :func:`logbook_by_reporter_airport` (unknown airports left out);
+    departures are flown legs leaving that airport in the month.  One row
+    per airport and month with both reports and departures.
+    """
+    reports = logbook_by_reporter_airport(logbook, personnel_lookup).where(F.col("airport") != "UNK")
+    deps = flights.where(~_cancelled() & F.col("departureairport").isNotNull()).groupBy(
+        F.col("departureairport").alias("airport"), month_id("scheduleddeparture").alias("monthID")
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    j = reports.join(deps, ["airport", "monthID"])
+    return j.select(
+        "airport", "monthID", "reports", "departures",
+        (F.col("reports") * F.lit(100.0) / F.col("departures")).alias("reports_per_100_departures"),
+    )
