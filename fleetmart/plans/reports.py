@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, day_of, micros_between, minutes_between, month_id
 from fleetmart.operators.dedup import surplus_rows
+from fleetmart.operators.quantiles import exact_median
 from fleetmart.operators.ranking import top_k_with_ties
 from fleetmart.plans.kpis import flight_measures
 
@@ -239,19 +240,20 @@ def attachment_orphans(attachments: DataFrame, events: DataFrame) -> DataFrame:
 
 def block_time_outliers(flights: DataFrame, min_legs: int = 20, threshold: float = 3.0) -> DataFrame:
     """Legs whose block time is more than ``threshold`` median absolute
-    deviations from their route's median (routes with ``min_legs`` or more)."""
+    deviations from their route's median (routes with ``min_legs`` or more).
+
+    Medians are exact and computed from per-route value counts, so a route
+    carrying a large share of all legs never has to fit in one buffer.
+    """
     route = ["departureairport", "arrivalairport"]
     legs = flights.where(
         F.col("actualdeparture").isNotNull() & F.col("actualarrival").isNotNull()
         & F.col("departureairport").isNotNull() & F.col("arrivalairport").isNotNull()
     ).select("flightid", *route, minutes_between("actualarrival", "actualdeparture").alias("block_minutes"))
-    med = legs.groupBy(*route).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile("block_minutes", F.lit(0.5)).alias("route_median")
-    ).where(F.col("_n") >= min_legs)
+    med = exact_median(legs, route, "block_minutes", "route_median", "_n").where(F.col("_n") >= min_legs).drop("_n")
     with_med = legs.join(med, route)
-    mad = with_med.groupBy(*route).agg(
-        F.percentile(F.abs(F.col("block_minutes") - F.col("route_median")), F.lit(0.5)).alias("route_mad")
-    )
+    deviation = with_med.select(*route, F.abs(F.col("block_minutes") - F.col("route_median")).alias("_dev"))
+    mad = exact_median(deviation, route, "_dev", "route_mad")
     scored = with_med.join(mad, route)
     dev = F.abs(F.col("block_minutes") - F.col("route_median"))
     return scored.where(dev > F.lit(threshold) * F.col("route_mad")).select(

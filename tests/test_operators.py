@@ -124,3 +124,17 @@ def test_top_k_keeps_ties(spark):
     assert got == [("a", 1), ("b", 1)]
     got3 = sorted((r["e"], r["rank"]) for r in top_k_with_ties(df, ["g"], "v", 3).collect())
     assert got3 == [("a", 1), ("b", 1), ("c", 3)]
+
+
+def test_exact_median_matches_statistics(spark):
+    import statistics
+
+    from fleetmart.operators.quantiles import exact_median
+
+    rng = random.Random(9)
+    rows = [(rng.choice("AB"), rng.choice([None, float(rng.randint(0, 9))])) for _ in range(101)] + [("C", 1.0), ("C", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["m"], r["n"]) for r in exact_median(df, ["g"], "v", "m", "n").collect()}
+    for g in "ABC":
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == (statistics.median(vals), len(vals))
