@@ -51,18 +51,30 @@ def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.date_bounds(flights, events, logbook)
 
 
+def _staged(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    """Stage ``df`` as ``table`` in a fresh run folder and return it read back."""
+    layout = _layout(spark, job)
+    stage(df, layout.transformed, table)
+    return read_stage(spark, layout.transformed, table)
+
+
 def temporal_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages and returns TemporalDimension."""
     flights, events, logbook = _src(spark, source_dir, "flights", "maintenanceevents", "technicallogbookorders")
-    return warehouse.temporal_dimension(flights, events, logbook)
+    return _staged(spark, warehouse.temporal_dimension(flights, events, logbook), "temporal_dimension", "TemporalDimension")
 
 
 def months_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.months_dimension(temporal_dimension(spark, source_dir))
+    """Stages and returns Months."""
+    flights, events, logbook = _src(spark, source_dir, "flights", "maintenanceevents", "technicallogbookorders")
+    months = warehouse.months_dimension(warehouse.temporal_dimension(flights, events, logbook))
+    return _staged(spark, months, "months_dimension", "Months")
 
 
 def aircraft_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages and returns AircraftDimension."""
     flights, logbook, lookup = _src(spark, source_dir, "flights", "technicallogbookorders", "aircraft_lookup")
-    return warehouse.aircraft_dimension(flights, logbook, lookup)
+    return _staged(spark, warehouse.aircraft_dimension(flights, logbook, lookup), "aircraft_dimension", "AircraftDimension")
 
 
 def aircraft_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,8 +83,9 @@ def aircraft_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def people_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages and returns PeopleDimension."""
     logbook, lookup = _src(spark, source_dir, "technicallogbookorders", "personnel_lookup")
-    return warehouse.people_dimension(logbook, lookup)
+    return _staged(spark, warehouse.people_dimension(logbook, lookup), "people_dimension", "PeopleDimension")
 
 
 def personnel_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,12 +267,21 @@ def _rule_rows(spark: SparkSession, source_dir: str, table: str, rule: str) -> D
     return rules.violations(df, rule)
 
 
+def _domain_rule(spark: SparkSession, source_dir: str, table: str, rule: str, column: str, job: str) -> DataFrame:
+    """Rows breaking a domain rule; the distinct bad values with their row
+    counts are staged as the run's ``reports/bad_values`` table."""
+    (df,) = _src(spark, source_dir, table)
+    layout = _layout(spark, job)
+    stage(rules.bad_value_counts(df, rule, column), layout.reports, "bad_values")
+    return rules.violations(df, rule)
+
+
 def reporter_class_domain(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _rule_rows(spark, source_dir, "technicallogbookorders", "BR5")
+    return _domain_rule(spark, source_dir, "technicallogbookorders", "BR5", "reporteurclass", "reporter_class_domain")
 
 
 def mel_category_domain(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _rule_rows(spark, source_dir, "maintenanceevents", "BR6")
+    return _domain_rule(spark, source_dir, "maintenanceevents", "BR6", "mel", "mel_category_domain")
 
 
 def maintenance_airport_required(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -129,7 +129,9 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
     ``source_dir``, over the sources read directly).
 
     Writes clean tables (the lookups and slots are copied unchanged), the
-    rejected rows of each table tagged with their rule, and the rule report.
+    rejected rows of each table tagged with their rule, the rule report and
+    the distinct bad values of the domain rules with their counts.  Missing
+    source tables read as empty.
     Each table's tagged rows are staged once in a scratch zone and both its
     clean and rejected outputs read that copy.
     """
@@ -137,8 +139,8 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
         raw = read_zone(spark, layout.raw, VALIDATED)
         copied = {n: read_stage(spark, layout.raw, n, schemas.SOURCES[n]) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
     else:
-        raw = {n: read_source(spark, source_dir, n) for n in VALIDATED}
-        copied = {n: read_source(spark, source_dir, n) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
+        raw = {n: read_source(spark, source_dir, n, optional=True) for n in VALIDATED}
+        copied = {n: read_source(spark, source_dir, n, optional=True) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
         stage(df, layout.scratch, f"validated_{name}")
@@ -151,6 +153,11 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
     for name, df in copied.items():
         stage(df, layout.clean, name)
     stage(outcome.report, layout.reports, "validation")
+    for rule, table, column in (("BR5", "technicallogbookorders", "reporteurclass"), ("BR6", "maintenanceevents", "mel")):
+        rejected = read_stage(spark, layout.rejected, table)
+        if column in rejected.columns:
+            bad = rejected.where(F.col("rule") == rule).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+            stage(bad, layout.reports, f"bad_values_{rule}")
     mark_phase(spark, layout, "validate")
     return read_stage(spark, layout.reports, "validation")
 
