@@ -1,7 +1,8 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Each iteration is a join and an aggregation over the edge list; the loop on
-the driver only decides whether to go on, from one number per iteration.
+the Spark driver program only decides whether to go on, from one number per
+iteration.
 Lineage is cut every few iterations with ``checkpoint()`` into the shared
 checkpoint folder, so plans stay small and lost executors recompute from the
 last checkpoint rather than from the first iteration.
