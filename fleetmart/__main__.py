@@ -1,4 +1,4 @@
-"""Command line for scheduled runs (``spark-submit -m fleetmart`` or ``python -m fleetmart``).
+"""Command line for scheduled runs (``python -m fleetmart``, or this file given to ``spark-submit``).
 
     python -m fleetmart --sources /data/airline --root /shared/etl/2025-12-31 [--validate]
                         [--from-phase transform] [--warehouse /shared/warehouse]
