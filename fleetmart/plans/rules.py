@@ -169,13 +169,14 @@ def interruption_failures(interruptions: DataFrame, flights: DataFrame) -> DataF
     return joined.select(*interruptions.columns, failure.alias("failure"))
 
 
-def overlapping_slots(flights: DataFrame) -> DataFrame:
-    """BR16: rows departing before the previous slot of the same aircraft arrives.
+def slot_overlap_flags(flights: DataFrame) -> DataFrame:
+    """Every row with ``previous_arrival`` (the scheduled arrival of the row just
+    before it for the same aircraft) and ``overlaps_previous`` (BR16).
 
     Rows are ordered per aircraft by scheduled departure, ties by the other
     columns; only neighbours are compared.  The scan is split by departure day
-    so a very busy aircraft is spread over many tasks.  Adds
-    ``previous_arrival``.
+    so a very busy aircraft is spread over many tasks.  Rows without an
+    aircraft never violate.
     """
     cols = flights.columns
     keyed = flights.where(F.col("aircraftregistration").isNotNull()).withColumn(
@@ -183,8 +184,23 @@ def overlapping_slots(flights: DataFrame) -> DataFrame:
     )
     order = ["scheduleddeparture"] + [c for c in cols if c not in ("aircraftregistration", "scheduleddeparture")]
     prev = previous_row(keyed, ["aircraftregistration"], order, ["scheduledarrival"], bucket="_bkt")
-    hit = _never_null(F.col("scheduleddeparture") < F.col("previous_scheduledarrival"))
-    return prev.where(hit).select(*cols, F.col("previous_scheduledarrival").alias("previous_arrival"))
+    flagged = prev.select(
+        *cols,
+        F.col("previous_scheduledarrival").alias("previous_arrival"),
+        _never_null(F.col("scheduleddeparture") < F.col("previous_scheduledarrival")).alias("overlaps_previous"),
+    )
+    unkeyed = flights.where(F.col("aircraftregistration").isNull()).select(
+        *cols, F.lit(None).cast("timestamp_ntz").alias("previous_arrival"), F.lit(False).alias("overlaps_previous")
+    )
+    return flagged.unionByName(unkeyed)
+
+
+def overlapping_slots(flights: DataFrame) -> DataFrame:
+    """BR16: rows departing before the previous slot of the same aircraft
+    arrives, with ``previous_arrival``."""
+    cols = flights.columns
+    keyed = flights.where(F.col("aircraftregistration").isNotNull())
+    return slot_overlap_flags(keyed).where("overlaps_previous").select(*cols, "previous_arrival")
 
 
 UNIQUE_KEYS = {
@@ -323,9 +339,10 @@ def validate_all(tables: dict[str, DataFrame], materialize: Callable[[DataFrame,
     fl = mat(_then(fl, first_failing(fl, fl_rules)), "flights_rows")
     if usable("BR16"):
         alive = fl.where(F.col("rule").isNull()).drop("rule")
-        hits = overlapping_slots(alive).drop("previous_arrival").withColumn("rule", F.lit("BR16"))
-        rest = alive.exceptAll(hits.drop("rule")).withColumn("rule", F.lit(None).cast("string"))
-        fl = fl.where(F.col("rule").isNotNull()).unionByName(hits).unionByName(rest)
+        flagged = slot_overlap_flags(alive).select(
+            *alive.columns, F.when(F.col("overlaps_previous"), F.lit("BR16")).alias("rule")
+        )
+        fl = fl.where(F.col("rule").isNotNull()).unionByName(flagged)
     if usable("BR17"):
         fl = _then(fl, first_failing(fl, ["BR17"]))
     tagged["flights"] = mat(fl, "flights")
