@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetmart import schemas
 from fleetmart.plans import rules, warehouse
+from fleetmart.sources.catalog import folder_catalog, read_declared
 from fleetmart.sources.staging import Zone, read_stage, stage, write_rejects
 from fleetmart.sources.tables import read_source
 from fleetmart.sources.warehouse_target import ParquetTarget
@@ -106,12 +107,18 @@ def completed_phases(spark: SparkSession, layout: RunLayout) -> list[str]:
 # ------------------------------------------------------------------ extract
 
 
-def extract_sources(spark: SparkSession, source_dir: str, layout: RunLayout, names: list[str] | None = None) -> DataFrame:
+def extract_sources(spark: SparkSession, sources, layout: RunLayout, names: list[str] | None = None) -> DataFrame:
     """Stage each source, read with its declared schema, unchanged into the raw
-    zone (replacing earlier copies).  Returns table_name and rows staged."""
-    names = names or list(schemas.SOURCES)
+    zone (replacing earlier copies).  Returns table_name and rows staged.
+
+    ``sources`` is a folder of ``<name>.parquet`` tables or a catalog mapping
+    names to Parquet, delimited-text or database locations
+    (:mod:`fleetmart.sources.catalog`).
+    """
+    catalog = folder_catalog(sources) if isinstance(sources, str) else dict(sources)
+    names = names or [n for n in schemas.SOURCES if n in catalog]
     for name in names:
-        stage(read_source(spark, source_dir, name), layout.raw, name)
+        stage(read_declared(spark, name, catalog[name]), layout.raw, name)
     mark_phase(spark, layout, "extract")
     return _counts(spark, layout.raw, names)
 
@@ -288,7 +295,7 @@ def refresh_warehouse(spark: SparkSession, layout: RunLayout, target=None) -> Da
 
 def run_etl(
     spark: SparkSession,
-    source_dir: str,
+    sources,
     layout: RunLayout,
     validate_sources: bool = False,
     target=None,
@@ -296,6 +303,7 @@ def run_etl(
 ) -> DataFrame:
     """Extract, optionally validate, transform, audit and load.
 
+    ``sources`` is a folder of Parquet tables or a source catalog.
     ``start_phase`` skips the phases before it and reuses what they staged;
     the phase it names is rerun from its start, replacing partial output.
     Loading is skipped when the audit finds any violation.  Returns
@@ -303,7 +311,7 @@ def run_etl(
     """
     first = PHASES.index(start_phase)
     if first <= PHASES.index("extract"):
-        extract_sources(spark, source_dir, layout)
+        extract_sources(spark, sources, layout)
     if validate_sources and first <= PHASES.index("validate"):
         validate(spark, layout)
     if first <= PHASES.index("transform"):

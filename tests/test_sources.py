@@ -43,3 +43,26 @@ def test_validation_over_a_folder_with_missing_tables(spark, sf0001, scratch):
     assert report["BR1"] == 0 and report["BR4"] == 0 and report["BR11"] > 0
     bad = read_stage(spark, layout.reports, "bad_values_BR6")
     assert bad.count() > 0 and set(bad.columns) == {"mel", "rows"}
+
+
+def test_extract_from_a_mixed_catalog(spark, sf0001, scratch):
+    """Lookups arriving as CSV text (made up for the test) are staged with the declared columns."""
+    from fleetmart.sources.catalog import CsvSource, folder_catalog
+
+    aircraft_csv = f"{scratch}/aircraft.csv"
+    with open(aircraft_csv, "w", newline="") as f:
+        f.write("aircraft_reg_code,manufacturer_serial_number,aircraft_model,manufacturer\r\n"
+                "QA-AAA,MSN1,737,Boeing\r\nQA-BBB,MSN2,A350 XWB,Airbus\r\nQA-CCC,MSN3,NA,Airbus\r\n")
+    people_csv = f"{scratch}/people.csv"
+    with open(people_csv, "w", newline="") as f:
+        f.write("reporteurid;airport\r\n100001;BCN\r\n100002;\r\n")
+    catalog = folder_catalog(sf0001)
+    catalog["aircraft_lookup"] = CsvSource(aircraft_csv)
+    catalog["personnel_lookup"] = CsvSource(people_csv, sep=";")
+    layout = etl.RunLayout(f"{scratch}/run")
+    counts = {r["table_name"]: r["rows"] for r in etl.extract_sources(spark, catalog, layout).collect()}
+    assert counts["aircraft_lookup"] == 3 and counts["personnel_lookup"] == 2
+    staged = read_stage(spark, layout.raw, "aircraft_lookup")
+    assert staged.schema == schemas.AIRCRAFT_LOOKUP
+    assert sorted(r["aircraft_model"] for r in staged.collect()) == ["737", "A350 XWB", "NA"]
+    assert read_stage(spark, layout.raw, "flights").count() == read_source(spark, sf0001, "flights").count()
