@@ -8,10 +8,11 @@ WITH e AS (
 ), g AS (SELECT r, day, ps, MAX(pe) AS me FROM pieces GROUP BY 1, 2, 3),
 p AS (SELECT *, MAX(me) OVER (PARTITION BY r, day ORDER BY ps ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM g),
 daily AS (
-  SELECT r, day, CAST(SUM(GREATEST(epoch_us(me) - epoch_us(GREATEST(ps, COALESCE(reach, ps))), 0)) AS DOUBLE) / 60000000.0::DOUBLE AS m
+  SELECT r, day, SUM(GREATEST(epoch_us(me) - epoch_us(GREATEST(ps, COALESCE(reach, ps))), 0)) AS us
   FROM p GROUP BY 1, 2
 ), down AS (
-  SELECT r, strftime(day, '%Y-%m') AS monthID, SUM(m) AS downtime_minutes FROM daily WHERE m > 0 GROUP BY 1, 2
+  SELECT r, strftime(day, '%Y-%m') AS monthID, CAST(SUM(us) AS DOUBLE) / 60000000.0::DOUBLE AS downtime_minutes
+  FROM daily WHERE us > 0 GROUP BY 1, 2
 ), active AS (
   SELECT DISTINCT aircraftregistration AS r, strftime(scheduleddeparture, '%Y-%m') AS monthID FROM flights WHERE aircraftregistration IS NOT NULL
   UNION SELECT r, monthID FROM down
