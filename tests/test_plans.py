@@ -38,3 +38,17 @@ def test_scan_is_pruned_and_filtered(spark, sf0001):
     scan = next(line for line in physical.splitlines() if "FileScan parquet" in line)
     assert "flightid" not in scan and "departureairport" not in scan
     assert "IsNotNull(aircraftregistration)" in scan
+
+
+SEQUENCE_QUERIES = ["overlapping_slots", "rotation_continuity", "aircraft_rotations", "hours_since_last_maintenance", "nested_slot_overlaps"]
+
+
+@pytest.mark.parametrize("name", SEQUENCE_QUERIES)
+def test_per_aircraft_scans_shuffle_by_aircraft_and_day(spark, sf0001, name):
+    """Rows move by (aircraft, day bucket), never by aircraft alone, so one
+    busy aircraft is spread over as many tasks as it has days."""
+    physical = plan_text(getattr(jobs, name)(spark, sf0001)).split("== Physical Plan ==")[1]
+    exchanges = [line for line in physical.splitlines() if "Exchange hashpartitioning(aircraftregistration" in line]
+    assert exchanges
+    big = [line for line in exchanges if "_bkt" in line]
+    assert big, exchanges
