@@ -24,6 +24,53 @@ def bucket_of(order_value: Column, width: int = MICROS_PER_DAY) -> Column:
     return F.floor(order_value / F.lit(width)).cast("long")
 
 
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def running_aggregates(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    specs: Sequence[tuple[str, str, str, bool]],
+    *,
+    bucket: str,
+) -> DataFrame:
+    """Several independent running aggregates in one scan.
+
+    Each spec ``(value, how, name, strict)`` adds ``name``: the ``how`` (sum,
+    max or min) of ``value`` over rows of the same ``keys`` whose numeric
+    ``order`` is below (``strict``) or at most the row's own.  All specs share
+    one sort per (key, bucket) and one per-bucket summary.
+
+    ``bucket`` is a column that is non-decreasing in ``order`` (see
+    :func:`bucket_of`).  Keys must be non-null.  A sum over no rows is 0, a
+    max or min over no rows is null.
+    """
+    keys = list(keys)
+    base = Window.partitionBy(*keys, bucket).orderBy(order)
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    local_cols, summary_cols, offset_cols = [], [], []
+    for i, (value, how, _, strict) in enumerate(specs):
+        agg = _AGGS[how]
+        frame = base.rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+        local_cols.append(agg(F.col(value)).over(frame).alias(f"_loc{i}"))
+        summary_cols.append(agg(F.col(value)).alias(f"_b{i}"))
+        offset_cols.append(agg(F.col(f"_b{i}")).over(before).alias(f"_off{i}"))
+    per_bucket = df.groupBy(*keys, bucket).agg(*summary_cols)
+    offsets = per_bucket.select(*keys, bucket, *offset_cols)
+    out = df.select("*", *local_cols).join(offsets, on=[*keys, bucket], how="left")
+    for i, (_, how, name, _) in enumerate(specs):
+        loc, off = F.col(f"_loc{i}"), F.col(f"_off{i}")
+        if how == "sum":
+            combined = F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))
+        elif how == "max":
+            combined = F.greatest(loc, off)
+        else:
+            combined = F.least(loc, off)
+        out = out.withColumn(name, combined)
+    return out.drop(*[f"_loc{i}" for i in range(len(specs))], *[f"_off{i}" for i in range(len(specs))])
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,27 +84,8 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``name``: the sum, max or min of ``value`` over rows of the same ``keys``
     whose numeric ``order`` is below (``strict``) or at most the row's own.
-
-    ``bucket`` is a column that is non-decreasing in ``order`` (see
-    :func:`bucket_of`).  Keys must be non-null.  A sum over no rows is 0, a
-    max or min over no rows is null.
-    """
-    keys = list(keys)
-    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
-    upper = -1 if strict else Window.currentRow
-    local_w = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
-    local = agg(F.col(value)).over(local_w)
-    per_bucket = df.groupBy(*keys, bucket).agg(agg(F.col(value)).alias("_b"))
-    before_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, bucket, agg(F.col("_b")).over(before_w).alias("_off"))
-    out = df.withColumn("_loc", local).join(offsets, on=[*keys, bucket], how="left")
-    if how == "sum":
-        combined = F.coalesce(F.col("_loc"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
-    elif how == "max":
-        combined = F.greatest(F.col("_loc"), F.col("_off"))
-    else:
-        combined = F.least(F.col("_loc"), F.col("_off"))
-    return out.withColumn(name, combined).drop("_loc", "_off")
+    See :func:`running_aggregates`."""
+    return running_aggregates(df, keys, order, [(value, how, name, strict)], bucket=bucket)
 
 
 def previous_row(

@@ -138,3 +138,16 @@ def test_exact_median_matches_statistics(spark):
     for g in "ABC":
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == (statistics.median(vals), len(vals))
+
+
+def test_running_aggregates_in_one_scan_match_single_ones(spark):
+    from fleetmart.operators.sequence import running_aggregates
+
+    rows = random_points(11)
+    df = spark.createDataFrame(rows, "k string, o long, v long, i long").withColumn("b", bucket_of(F.col("o"), 4))
+    specs = [("v", "sum", "s_strict", True), ("v", "max", "m_incl", False), ("v", "min", "n_strict", True)]
+    fused = {r["i"]: (r["s_strict"], r["m_incl"], r["n_strict"]) for r in running_aggregates(df, ["k"], "o", specs, bucket="b").collect()}
+    for value, how, name, strict in specs:
+        single = {r["i"]: r[name] for r in running_aggregate(df, ["k"], "o", value, how, name, strict=strict, bucket="b").collect()}
+        idx = [s[2] for s in specs].index(name)
+        assert all(fused[i][idx] == single[i] for i in single)
