@@ -57,3 +57,33 @@ def test_flight_id_date_and_parts(spark, pairs):
         assert r["d"] == python_ddmmyy(fid)
         parts = None if fid is None else fid.split("-")
         assert r["p1"] == (parts[1] if parts is not None and len(parts) > 1 else None)
+
+
+ROWS = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", None]), st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from(["a", "b", "é"]))),
+    min_size=1, max_size=25,
+)
+
+
+def python_first(rows):
+    """First row per key by the remaining columns, nulls first, text by code point."""
+    def sort_key(r):
+        return tuple((v is not None, v if v is not None else 0) if i == 1 else (v is not None, v or "") for i, v in enumerate(r[1:], 1))
+
+    out = {}
+    for r in rows:
+        if r[0] not in out or sort_key(r) < sort_key(out[r[0]]):
+            out[r[0]] = r
+    return sorted(out.values(), key=str)
+
+
+@settings(max_examples=20, deadline=None)
+@given(ROWS)
+def test_keep_first_matches_python(spark, rows):
+    from fleetmart.operators.dedup import keep_first, surplus_rows
+
+    df = spark.createDataFrame(rows, "k string, n int, s string")
+    got = sorted((tuple(r) for r in keep_first(df, ["k"]).collect()), key=str)
+    assert got == python_first(rows)
+    s = surplus_rows(df, "k").first()
+    assert (s["rows"], s["surplus_rows"]) == (len(rows), len(rows) - len({r[0] for r in rows}))
