@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ MAX_COMMON = 1 << 17
 COMMON_TEXTS = 8
 #: Comparisons of a node in one sampled turn.
 PARTNERS = 8
+#: Texts on each side of a blockwise comparison; shingles of more texts than that are compared so.
+BLOCK = 128
 #: All remaining pairs are compared once there are at most so many per prefix entry.
 PAIRS_PER_ENTRY = 10
 
@@ -184,16 +187,66 @@ def _sampled_pairs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
 
 
 def _all_pairs(mixed: DataFrame, percent: int) -> DataFrame:
-    """Every pair that shares a prefix shingle and lies in different groups.
+    """Every pair of different groups that shares one of these prefix shingles.
 
-    Where many nodes share a shingle, most are of one group; only the others are
-    compared with the rest, so that group is never paired with itself.
+    Nodes of a shingle's main group are only paired with nodes outside it.
     """
     left = mixed.where("group != main").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("g"))
     right = mixed.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), "group", "main")
     return _ordered(left.join(right, "shingle").where("g != group AND (group = main OR a < b)").where(_close_sizes(percent)))
 
 
+def _links_in_blocks(mixed: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Links between groups among nodes that share frequent prefix shingles.
+
+    Nodes that such shingles connect form a cluster.  Those outside its largest
+    group are compared with all of it, block by block: a task holds two blocks of
+    sets, gets all overlaps from one matrix product, and returns one link for each
+    node and group it reaches.
+    """
+    hubs = mixed.groupBy("shingle").agg(F.min("node").alias("hub"))
+    clusters = connected_components(mixed.join(hubs, "shingle").select("node", "hub"), "node", "hub")
+    nodes = stage(mixed.select("node", "n", "group").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node"), "clusters")
+    sizes = nodes.groupBy("cluster", "group").count().groupBy("cluster").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("largest"))
+    sizes = sizes.where("all > largest")
+    blocks = lambda count: F.ceil(count / BLOCK).cast("int")
+    sized = nodes.join(sizes, "cluster").select(
+        "cluster", "node", "n", "group", "main", blocks(F.col("all") - F.col("largest")).alias("lefts"), blocks(F.col("all")).alias("rights"))
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    span = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = sized.where("group != main").select("cluster", own("lefts").alias("l"), span("rights").alias("r"), F.lit(True).alias("seeks"), "node", "n", "group")
+    right = sized.select("cluster", span("lefts").alias("l"), own("rights").alias("r"), F.lit(False).alias("seeks"), "node", "n", "group")
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides = []
+        for seeks in (True, False):
+            rows = table.filter(pc.equal(table.column("seeks"), seeks)).combine_chunks()
+            node, first, place = np.unique(rows.column("node").to_numpy(), return_index=True, return_inverse=True)
+            lists = rows.column("shingles").combine_chunks()
+            sides.append((node, rows.column("n").to_numpy()[first], rows.column("group").to_numpy()[first],
+                          np.repeat(place, lists.value_lengths().to_numpy()), lists.flatten().to_numpy()))
+        both = np.intersect1d(sides[0][4], sides[1][4])
+        overlap = np.zeros((len(sides[0][0]), len(sides[1][0])), np.float32)
+        for at in range(0, len(both), 1 << 14):
+            part, present = both[at: at + (1 << 14)], []
+            for node, _, _, owner, shingle in sides:
+                column = np.minimum(np.searchsorted(part, shingle), len(part) - 1)
+                hit = part[column] == shingle
+                matrix = np.zeros((len(node), len(part)), np.float32)
+                matrix[owner[hit], column[hit]] = 1
+                present.append(matrix)
+            overlap += present[0] @ present[1].T
+        (a, n_a, group_a, _, _), (b, n_b, group_b, _, _) = sides
+        linked = overlap * 100 >= (n_a[:, None] + n_b[None, :] - overlap) * percent
+        i, j = np.nonzero(linked & (group_a[:, None] != group_b[None, :]))
+        _, one = np.unique(np.stack([i, group_b[j]]), axis=1, return_index=True)
+        return pa.table({"a": a[i[one]], "b": b[j[one]]})
+
+    texts = left.union(right).join(fragments, "node")
+    return texts.groupBy("cluster", "l", "r").applyInArrow(compare, "a long, b long")
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     """Distinct pairs with the smaller node first."""
     ends = F.array_sort(F.array(F.struct(F.col("a").alias("node"), F.col("n_a").alias("n")), F.struct(F.col("b").alias("node"), F.col("n_b").alias("n"))))
@@ -217,8 +270,11 @@ def _link_groups(members: DataFrame, fragments: DataFrame, percent: int) -> Data
         if turn:
             left = mixed.select("shingle", "entries", "largest").distinct().agg(F.sum(F.expr("(entries - largest) * entries"))).first()[0] or 0
             last = found * 20 <= total or left <= PAIRS_PER_ENTRY * entries
-        pairs = _all_pairs(mixed, percent) if last else _sampled_pairs(mixed, percent, turn)
-        new = stage(linked_pairs(pairs, fragments, percent), "links")
+        pairs = _all_pairs(mixed.where(F.col("entries") <= BLOCK), percent) if last else _sampled_pairs(mixed, percent, turn)
+        new = linked_pairs(pairs, fragments, percent)
+        if last:
+            new = new.union(_links_in_blocks(mixed.where(F.col("entries") > BLOCK), fragments, percent))
+        new = stage(new, "links")
         found = new.count()
         total += found
         links = new if links is None else links.union(new)
