@@ -34,13 +34,15 @@ from fleetmart.llm.arrays import mix, text_slices
 from fleetmart.llm.staging import stage
 from fleetmart.operators.graph import connected_components
 
-FRAGMENTS = 8
+FRAGMENTS = 8  # the top three bits of the hash
+#: Texts to compare are picked by a broadcast list of up to this many keys, else by a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
 #: Frequent shingles that the order puts last.  More of them would only save comparisons.
 MAX_COMMON = 1 << 17
 #: A shingle is frequent when so many texts hold it, counting batches where it repeats.
 COMMON_TEXTS = 8
 #: Comparisons of a node in one sampled turn.
-PARTNERS = 8
+PARTNERS = 4
 #: Texts on each side of a blockwise comparison; shingles of more texts than that are compared so.
 BLOCK = 128
 #: All remaining pairs are compared once there are at most so many per prefix entry.
@@ -119,7 +121,10 @@ def _prefixes(documents: DataFrame, common: np.ndarray, width: int, percent: int
 
 
 def _fragments(documents: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """Shingles of the texts in ``keys``, one row per node and fragment of the order."""
+    """Shingles of the texts in ``keys``, one row per node and fragment of the order.
+
+    Inside a fragment 32 more bits of the hash tell shingles apart.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.array([(i << 64) // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
         for batch in batches:
@@ -129,15 +134,21 @@ def _fragments(documents: DataFrame, keys: DataFrame, width: int) -> DataFrame:
                     if len(piece):
                         nodes.append(_node(shingles))
                         parts.append(part)
-                        pieces.append(piece.view(np.int64))
+                        pieces.append(np.unique((piece >> np.uint64(29)).astype(np.uint32)).view(np.int32))
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
-            flat = np.concatenate(pieces) if pieces else np.empty(0, np.int64)
+            flat = np.concatenate(pieces) if pieces else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(parts, pa.int32()), pa.ListArray.from_arrays(offsets, flat)],
                 ["node", "part", "shingles"])
 
-    texts = documents.select("text", F.xxhash64("text").alias("text_key")).join(keys, "text_key", "left_semi")
-    return texts.select("text").mapInArrow(run, "node long, part int, shingles array<long>").dropDuplicates(["node", "part"])
+    few = keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("t")
+    keys = (F.broadcast(keys) if few else keys).alias("k")
+    same = (F.col("t.text_key") == F.col("k.text_key")) & F.col("t.doc_id").eqNullSafe(F.col("k.doc_id"))
+    pieces = stage(texts.join(keys, same, "left_semi").select("text").mapInArrow(run, "node long, part int, shingles array<int>"), "fragments")
+    # Only rows that repeat both id and text are here twice.
+    repeated = pieces.groupBy("node", "part").count().where("count > 1").limit(1).count()
+    return stage(pieces.dropDuplicates(["node", "part"]), "fragments") if repeated else pieces
 
 
 def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -151,8 +162,20 @@ def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFr
     return summed.where(F.col("overlap") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("overlap")) * percent).select("a", "b")
 
 
-def _close_sizes(percent: int) -> F.Column:
-    return (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+def _members(signed: DataFrame) -> DataFrame:
+    """Prefix entries (``shingle``, ``node``, size ``n``, place ``at`` in the order) of
+    shingles that several nodes share."""
+    entries = signed.select("node", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
+    short = F.hash("node")
+    met = entries.groupBy("shingle").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low < high")
+    return stage(entries.join(met, "shingle", "left_semi").distinct(), "members")
+
+
+def _can_link(percent: int) -> F.Column:
+    """Whether sets of sizes ``n_a`` and ``n_b`` that first meet at places ``at_a`` and
+    ``at_b`` of the order can still overlap enough."""
+    rest = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return rest * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
 
 
 def _mixed(members: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -175,13 +198,13 @@ def _sampled_pairs(mixed: DataFrame, percent: int, turn: int) -> DataFrame:
     paired with those that most of its shingles name.
     """
     rank = F.xxhash64("node", "shingle", F.lit(turn))
-    named = F.struct(rank.alias("rank"), "node", "n", "group")
+    named = F.struct(rank.alias("rank"), "node", "n", "at", "group")
     pool = mixed.where("main IS NULL OR group = main")
     hubs = pool.groupBy("shingle").agg(F.min(named).alias("low"), F.max(named).alias("high"))
     seekers = mixed.where("main IS NULL OR group != main").join(hubs, "shingle")
-    tied = seekers.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "group", F.explode(F.array("low", "high")).alias("hub"))
-    tied = tied.where("hub.group != group").select("a", "n_a", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"))
-    tied = tied.where(_close_sizes(percent)).groupBy("a", "n_a", "b", "n_b").count()
+    tied = seekers.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), "group", F.explode(F.array("low", "high")).alias("hub"))
+    tied = tied.where("hub.group != group").select("a", "n_a", "at_a", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.at").alias("at_b"))
+    tied = tied.where(_can_link(percent)).groupBy("a", "n_a", "b", "n_b").count()
     best = F.slice(F.sort_array(F.collect_list(F.struct("count", F.xxhash64("a", "b").alias("h"), "b", "n_b")), asc=False), 1, PARTNERS)
     return _ordered(tied.groupBy("a", "n_a").agg(best.alias("x")).select("a", "n_a", F.explode("x").alias("x")).select("a", "n_a", "x.b", "x.n_b"))
 
@@ -191,9 +214,9 @@ def _all_pairs(mixed: DataFrame, percent: int) -> DataFrame:
 
     Nodes of a shingle's main group are only paired with nodes outside it.
     """
-    left = mixed.where("group != main").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("g"))
-    right = mixed.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), "group", "main")
-    return _ordered(left.join(right, "shingle").where("g != group AND (group = main OR a < b)").where(_close_sizes(percent)))
+    left = mixed.where("group != main").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("group").alias("g"))
+    right = mixed.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), "group", "main")
+    return _ordered(left.join(right, "shingle").where("g != group AND (group = main OR a < b)").where(_can_link(percent)))
 
 
 def _links_in_blocks(mixed: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -225,7 +248,8 @@ def _links_in_blocks(mixed: DataFrame, fragments: DataFrame, percent: int) -> Da
             node, first, place = np.unique(rows.column("node").to_numpy(), return_index=True, return_inverse=True)
             lists = rows.column("shingles").combine_chunks()
             sides.append((node, rows.column("n").to_numpy()[first], rows.column("group").to_numpy()[first],
-                          np.repeat(place, lists.value_lengths().to_numpy()), lists.flatten().to_numpy()))
+                          np.repeat(place, lists.value_lengths().to_numpy()), lists.flatten().to_numpy().view(np.uint32)
+                          + (np.repeat(rows.column("part").to_numpy(), lists.value_lengths().to_numpy()).astype(np.uint64) << np.uint64(32))))
         both = np.intersect1d(sides[0][4], sides[1][4])
         overlap = np.zeros((len(sides[0][0]), len(sides[1][0])), np.float32)
         for at in range(0, len(both), 1 << 14):
@@ -289,12 +313,9 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
     """Per row of ``documents``: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id that links reach, its own included."""
     signed = stage(_prefixes(documents, common_shingles(documents, width), width, percent), "prefixes")
-    entries = signed.select("node", F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
-    met = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = stage(entries.join(met, "shingle", "left_semi").distinct(), "members")
-
-    keys = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    fragments = stage(_fragments(documents, keys, width), "fragments")
+    members = _members(signed)
+    keys = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("k"))
+    fragments = _fragments(documents, keys.select("k.*"), width)
     groups = _link_groups(members, fragments, percent)
 
     placed = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
