@@ -54,7 +54,9 @@ def _pair_index(token: Column, i: Column) -> Column:
 def fit_token_model(samples: DataFrame, threshold: float = 0.5) -> TokenModel:
     """Count character transitions of ``token`` by the label ``is_secret``.
 
-    Equal tokens are counted before they are taken apart.  Each transition has one pseudo-count.  At most ``2 * SIZE**2`` grouped rows
+    Equal tokens are counted before they are taken apart.  Pseudo-counts
+    take all next characters as equally likely in random strings, and as likely as
+    they are overall in ordinary ones.  At most ``2 * SIZE**2`` grouped rows
     reach the driver, however large the sample is.
     """
     tokens = samples.where("is_secret IS NOT NULL AND length(token) > 1").groupBy("is_secret", "token").count()
@@ -64,18 +66,20 @@ def fit_token_model(samples: DataFrame, threshold: float = 0.5) -> TokenModel:
         F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1),
                               lambda i: _pair_index(F.col("token"), i))).alias("pair"),
     )
-    counts = {True: [1.0] * SIZE**2, False: [1.0] * SIZE**2}
-    seen = set()
+    counts = {True: [0.0] * SIZE**2, False: [0.0] * SIZE**2}
     for row in pairs.groupBy("is_secret", "pair").agg(F.sum("count").alias("total")).collect():
         counts[row["is_secret"]][row["pair"]] += row["total"]
-        seen.add(row["is_secret"])
-    if len(seen) < 2:
+    if not any(counts[True]) or not any(counts[False]):
         return TokenModel((0.0,) * SIZE**2, threshold)
-    totals = {label: [sum(c[r * SIZE:(r + 1) * SIZE]) for r in range(SIZE)] for label, c in counts.items()}
-    ratios = tuple(
-        math.log(counts[True][i] / totals[True][i // SIZE]) - math.log(counts[False][i] / totals[False][i // SIZE])
-        for i in range(SIZE**2)
-    )
+    total = sum(counts[False]) + SIZE
+    expected = {True: [1.0] * SIZE, False: [(sum(counts[False][c::SIZE]) + 1) * SIZE / total for c in range(SIZE)]}
+
+    def chance(label: bool, pair: int) -> float:
+        row, column = divmod(pair, SIZE)
+        seen = counts[label][row * SIZE:(row + 1) * SIZE]
+        return (seen[column] + expected[label][column]) / (sum(seen) + SIZE)
+
+    ratios = tuple(math.log(chance(True, pair) / chance(False, pair)) for pair in range(SIZE**2))
     return TokenModel(ratios, threshold)
 
 
