@@ -3,13 +3,16 @@
 Each iteration is a join and an aggregation over the edge list; the loop on
 the Spark driver program only decides whether to go on, from one number per
 iteration.
-Lineage is cut every few iterations with ``checkpoint()`` into the shared
+Loops end when nothing changes any more (for ranks: by less than the tolerance),
+never after a fixed number of rounds.  Lineage is cut in every iteration with ``checkpoint()`` into the shared
 checkpoint folder, so plans stay small and lost executors recompute from the
 last checkpoint rather than from the first iteration.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Nodes of an undirected graph with ``component``, the smallest node of their
     connected part.  Min-label propagation with pointer jumping: every round a
     node takes the smallest label among its neighbours' labels and its label's
@@ -31,7 +34,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     links = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     links = _cut(links, spark)
     labels = _cut(links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node"), spark)
-    for _ in range(max_iterations):
+    while True:
         via_neighbours = links.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("n1"))
         via_label = labels.alias("x").join(labels.alias("y"), F.col("x.label") == F.col("y.node")).select(
             F.col("x.node").alias("a"), F.col("y.label").alias("n2")
@@ -57,7 +60,6 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-8,
-    max_iterations: int = 1000,
     steps_per_check: int = 5,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
@@ -94,7 +96,7 @@ def pagerank(
         )
 
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         ranks = _cut(step(ranks.select("node", "_has_out", "rank")), spark)
         if i % steps_per_check == 0:
             delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
@@ -103,7 +105,7 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest edges from every node to every node it can reach (directed).
 
     Breadth-first search from all origins at once: the frontier holds the pairs
@@ -115,7 +117,7 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter
     step = _cut(edges.select(F.col(src).alias("o"), F.col(dst).alias("d")).where(F.col("o") != F.col("d")).distinct(), spark)
     reached = _cut(step.withColumn("hops", F.lit(1)), spark)
     frontier = reached
-    for _ in range(max_iterations):
+    while True:
         hop = frontier.select("o", F.col("d").alias("m"), "hops").join(step.withColumnRenamed("o", "m"), "m")
         nxt = hop.select("o", "d", (F.col("hops") + 1).alias("hops")).where(F.col("o") != F.col("d")).dropDuplicates(["o", "d"])
         fresh = _cut(nxt.join(reached.select("o", "d"), ["o", "d"], "left_anti"), spark)

@@ -55,7 +55,9 @@ def sample_flights_per_aircraft(flights: DataFrame, fraction: float = 0.01, seed
     """Independent Bernoulli sample of each aircraft's flights at ``fraction``.
 
     Every row is kept with the same probability, so busy and quiet aircraft
-    are sampled at the same rate; the same seed over the same input gives the
-    same rows.
+    are sampled at the same rate.  A hash of the seed and the row decides, so the
+    same seed gives the same rows however the files are split; exact copies of a
+    row are kept or left together.
     """
-    return flights.where(F.col("aircraftregistration").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    share = F.pmod(F.xxhash64(F.lit(seed), *flights.columns), F.lit(1 << 40))
+    return flights.where(F.col("aircraftregistration").isNotNull() & (share < int(fraction * (1 << 40))))

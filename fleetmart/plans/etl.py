@@ -229,9 +229,9 @@ def build_star_schema(spark: SparkSession, layout: RunLayout, source_zone: Zone
     the stored dimensions instead of recomputing them.  The key-checked
     aircraft-day and logbook rows are computed once (kept in memory, and
     recomputed from their inputs if an executor is lost) and feed the facts,
-    their rejects and the overflow report.  Returns table_name and rows.
+    their rejects and the overflow report.  A missing input raises.  Returns table_name and rows.
     """
-    src = read_zone(spark, source_zone or layout.raw, STAR_INPUTS)
+    src = {name: read_stage(spark, source_zone or layout.raw, name) for name in STAR_INPUTS}
     dims = stage_dimensions(spark, layout, src)
     u_checked = stage_utilization(spark, layout, src, dims)
     l_checked = stage_logbook(spark, layout, src, dims)
@@ -306,10 +306,16 @@ def run_etl(
     ``sources`` is a folder of Parquet tables or a source catalog.
     ``start_phase`` skips the phases before it and reuses what they staged;
     the phase it names is rerun from its start, replacing partial output.
+    A skipped phase that has not completed under ``layout`` raises before
+    anything is written.
     Loading is skipped when the audit finds any violation.  Returns
     table_name, rows (staged) and loaded per warehouse table.
     """
     first = PHASES.index(start_phase)
+    needed = [phase for phase in PHASES[:first] if validate_sources or phase != "validate"]
+    missing = sorted(set(needed) - set(completed_phases(spark, layout)), key=PHASES.index)
+    if missing:
+        raise RuntimeError(f"cannot start at {start_phase}: not completed under {layout.root}: {', '.join(missing)}")
     if first <= PHASES.index("extract"):
         extract_sources(spark, sources, layout)
     if validate_sources and first <= PHASES.index("validate"):

@@ -28,23 +28,18 @@ MARK_SCHEMA = StructType([StructField("table_name", StringType()), StructField("
 def read_mark(spark: SparkSession, marks_path: str, table: str) -> datetime | None:
     """The stored high-water mark of ``table``: rows before it are staged."""
     try:
-        row = spark.read.schema(MARK_SCHEMA).parquet(marks_path).where(F.col("table_name") == table).first()
+        marks = spark.read.schema(MARK_SCHEMA).parquet(marks_path).where(F.col("table_name") == table)
+        return marks.agg(F.max("mark")).first()[0]
     except AnalysisException:
         return None
-    return None if row is None else row["mark"]
 
 
 def write_mark(spark: SparkSession, marks_path: str, table: str, mark: datetime) -> None:
-    try:
-        others = spark.read.schema(MARK_SCHEMA).parquet(marks_path).where(F.col("table_name") != table).collect()
-    except AnalysisException:
-        others = []
-    rows = [(r["table_name"], r["mark"]) for r in others] + [(table, mark)]
-    text = [(t, m.isoformat(sep=" ")) for t, m in rows]
-    marks = spark.createDataFrame(text, "table_name string, mark string").select(
+    """Add a mark; the highest one counts, so a crash here never loses the earlier ones."""
+    marks = spark.createDataFrame([(table, mark.isoformat(sep=" "))], "table_name string, mark string").select(
         "table_name", F.col("mark").cast("timestamp_ntz").alias("mark")
     )
-    marks.coalesce(1).write.mode("overwrite").parquet(marks_path)
+    marks.coalesce(1).write.mode("append").parquet(marks_path)
 
 
 def extract_increment(
@@ -62,9 +57,12 @@ def extract_increment(
     The increment goes to the partition ``_batch=<mark>`` of the staged table,
     replaced if that batch was written before, so a repeated or resumed run
     never stages a row twice.  Without a cut-off the new mark is just past the
-    latest value staged.
+    latest value staged, and rows that arrive meanwhile wait for the next run.  A
+    cut-off at or before the mark stages nothing: the mark never moves back.
     """
     mark = read_mark(spark, marks_path, table)
+    if mark is not None and cutoff is not None and cutoff <= mark:
+        return
     rows = source
     if mark is not None:
         rows = rows.where(F.col(column) >= _ntz(mark))
@@ -76,6 +74,7 @@ def extract_increment(
         if latest is None:
             return
         new_mark = latest + timedelta(microseconds=1)
+        rows = rows.where(F.col(column) < _ntz(new_mark))
     label = "start" if mark is None else mark.isoformat()
     (
         rows.withColumn("_batch", F.lit(label))

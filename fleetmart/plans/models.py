@@ -45,7 +45,7 @@ def _risk_pipeline(categorical: list[str], label: str) -> Pipeline:
     indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + ["f_block"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=500, regParam=0.01)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
@@ -81,17 +81,22 @@ def cancellation_risk_model(flights: DataFrame, model_path: str, last_training_d
     return out.select("flightid", "scheduleddeparture", F.col("_p").alias("p_cancel"))
 
 
-def flight_hours_forecast(flights: DataFrame, horizon_start: str = "2025-12-01", horizon_days: int = 31, window_days: int = 56) -> DataFrame:
+def flight_hours_forecast(flights: DataFrame, horizon_start: str = "2025-12-01", horizon_days: int = 31, half_life_days: int = 28) -> DataFrame:
     """Forecast each aircraft's flight hours over the ``horizon_days`` from
-    ``horizon_start``: its mean daily hours over the last ``window_days``
-    before the horizon (days without flights count as zero), times the horizon.
-    Aircraft with history but no recent flying get zero."""
+    ``horizon_start``: its mean daily hours since its first day (days without
+    flights count as zero), times the horizon.  A day's weight halves with every
+    ``half_life_days`` before the horizon, so recent use counts most and an
+    aircraft that has long stood still keeps a small forecast."""
     daily = daily_flight_kpis(flights)
     start = F.lit(horizon_start).cast("date")
     history = daily.where(F.col("timeID") < start)
-    recent = F.when(F.col("timeID") >= F.date_sub(start, window_days), F.col("flightHours")).otherwise(F.lit(0.0))
-    per = history.groupBy("aircraftID").agg(F.sum(recent).alias("_recent"))
-    forecast = F.greatest(F.col("_recent") / F.lit(float(window_days)) * F.lit(float(horizon_days)), F.lit(0.0))
+    fade = 0.5 ** (1 / half_life_days)
+    age = F.datediff(start, F.col("timeID"))
+    per = history.groupBy("aircraftID").agg(
+        F.sum(F.col("flightHours") * F.pow(F.lit(fade), age)).alias("_hours"), F.max(age).alias("_days")
+    )
+    weights = F.lit(fade / (1 - fade)) * (1 - F.pow(F.lit(fade), F.col("_days")))
+    forecast = F.greatest(F.col("_hours") / weights * F.lit(float(horizon_days)), F.lit(0.0))
     return per.select("aircraftID", forecast.alias("forecast_hours"))
 
 

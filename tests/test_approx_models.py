@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmart import jobs
 from fleetmart.functions.time import minutes_between, month_id
+from fleetmart.plans import approx, models
 from fleetmart.sources.tables import read_source
 
 
@@ -138,3 +139,17 @@ def test_usage_clusters(spark, sf001):
     regs = regs.union(read_source(spark, sf001, "maintenanceevents").where(F.col("aircraftregistration").isNotNull()).select("aircraftregistration")).distinct()
     assert out.count() == regs.count() == out.select("aircraftregistration").distinct().count()
     assert out.select("cluster").distinct().count() > 1
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf0001):
+    flights = read_source(spark, sf0001, "flights")
+    a = approx.sample_flights_per_aircraft(flights, 0.1)
+    b = approx.sample_flights_per_aircraft(flights.repartition(7), 0.1)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_forecast_remembers_an_aircraft_idle_since_september(spark, sf0001):
+    flights = read_source(spark, sf0001, "flights").where("aircraftregistration IS NOT NULL")
+    early = flights.where("scheduleddeparture < TIMESTAMP_NTZ'2025-09-01'")
+    hours = models.flight_hours_forecast(early).agg({"forecast_hours": "max"}).first()[0]
+    assert hours > 0

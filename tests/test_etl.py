@@ -11,6 +11,7 @@ from fleetmart import jobs, schemas
 from fleetmart.plans import etl, increments, warehouse
 from fleetmart.sources.staging import read_stage
 from fleetmart.sources.tables import read_source, read_sources
+from fleetmart.sources.warehouse_target import ParquetTarget
 
 
 def same_rows(a, b) -> bool:
@@ -94,15 +95,15 @@ def test_incremental_extract_equals_source(spark, source, scratch):
     assert increments.read_increments(spark, staged, schemas.FLIGHT_COLUMNS).count() == flights.count()
 
 
-def test_increment_rerun_before_mark_moves_replaces_its_batch(spark, source, scratch):
+def test_increment_rerun_before_mark_moves_replaces_its_batch(spark, source, scratch, monkeypatch):
     """A run that wrote its batch but stopped before storing the mark is rerun
     from the same mark and replaces that batch."""
     flights = read_source(spark, source, "flights")
     staged, marks = f"{scratch}/staged", f"{scratch}/marks"
     increments.extract_increment(spark, flights, staged, marks, cutoff=datetime(2025, 4, 1))
-    mark = increments.read_mark(spark, marks, "flights")
-    increments.extract_increment(spark, flights, staged, marks, cutoff=datetime(2025, 8, 1))
-    increments.write_mark(spark, marks, "flights", mark)  # as if the second run stopped before its mark
+    with monkeypatch.context() as stopped:
+        stopped.setattr(increments, "write_mark", lambda *args: None)
+        increments.extract_increment(spark, flights, staged, marks, cutoff=datetime(2025, 8, 1))
     increments.extract_increment(spark, flights, staged, marks, cutoff=datetime(2025, 8, 1))
     before = flights.where(F.col("scheduleddeparture") < F.lit("2025-08-01").cast("timestamp_ntz"))
     assert same_rows(increments.read_increments(spark, staged, schemas.FLIGHT_COLUMNS), before)
@@ -113,3 +114,28 @@ def test_upsert_equals_full_rebuild(spark, source):
     src = read_sources(spark, source, ["flights", "maintenanceevents", "technicallogbookorders", "aircraft_lookup", "personnel_lookup"])
     full = warehouse.build_star(src).tables["AircraftUtilization"]
     assert same_rows(merged, full)
+
+
+def test_repeated_increments_in_any_order_stage_nothing_twice(spark, source, scratch):
+    flights = read_source(spark, source, "flights")
+    staged, marks = f"{scratch}/staged", f"{scratch}/marks"
+    for cutoff in (datetime(2025, 4, 1), datetime(2025, 8, 1), datetime(2025, 4, 1), None, datetime(2025, 8, 1), None):
+        increments.extract_increment(spark, flights, staged, marks, cutoff=cutoff)
+    assert same_rows(increments.read_increments(spark, staged, schemas.FLIGHT_COLUMNS), flights)
+
+
+@pytest.mark.parametrize("start_phase", ["validate", "transform", "load"])
+def test_resuming_without_the_earlier_phases_leaves_the_target_alone(spark, scratch, start_phase):
+    target = ParquetTarget(f"{scratch}/warehouse")
+    month = spark.createDataFrame([("2025-01", "2025")], "ID string, yearID string")
+    target.write(month, "Months", "append")
+    with pytest.raises(RuntimeError, match="not completed"):
+        etl.run_etl(spark, f"{scratch}/none", etl.RunLayout(f"{scratch}/empty"), target=target, start_phase=start_phase)
+    assert target.read(spark, "Months").count() == 1
+
+
+def test_resuming_a_validated_run_needs_the_validation(spark, source, scratch):
+    layout = etl.RunLayout(scratch)
+    etl.extract_sources(spark, source, layout)
+    with pytest.raises(RuntimeError, match="validate"):
+        etl.run_etl(spark, source, layout, validate_sources=True, start_phase="transform")
