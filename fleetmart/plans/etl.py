@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from fleetmart import schemas
 from fleetmart.plans import rules, warehouse
-from fleetmart.sources.catalog import folder_catalog, read_declared
+from fleetmart.sources.catalog import conform, folder_catalog, read_declared
 from fleetmart.sources.staging import Zone, read_stage, stage, write_rejects
-from fleetmart.sources.tables import read_source
 from fleetmart.sources.warehouse_target import ParquetTarget
 
 PHASES = ["extract", "validate", "transform", "load"]
@@ -123,9 +122,10 @@ def extract_sources(spark: SparkSession, sources, layout: RunLayout, names: list
     return _counts(spark, layout.raw, names)
 
 
-def read_zone(spark: SparkSession, zone: Zone, names: list[str]) -> dict[str, DataFrame]:
-    """Staged tables of ``zone``; a missing one reads as an empty table."""
-    return {n: read_stage(spark, zone, n, schemas.SOURCES[n]) for n in names}
+def read_zone(spark: SparkSession, zone: Zone, names: list[str], suffix: str = "") -> dict[str, DataFrame]:
+    """Sources stored in ``zone`` as ``<name><suffix>``.  A missing table reads as
+    an empty one, and a column that a table lacks stays absent."""
+    return {n: conform(read_stage(spark, zone, n + suffix, schemas.SOURCES[n]), n, any_absent=True) for n in names}
 
 
 # ------------------------------------------------------------------ validate
@@ -135,19 +135,16 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
     """Run the chained business rules over the raw zone (or, given
     ``source_dir``, over the sources read directly).
 
-    Writes clean tables (the lookups and slots are copied unchanged), the
-    rejected rows of each table tagged with their rule, the rule report and
-    the distinct bad values of the domain rules with their counts.  Missing
-    source tables read as empty.
+    Writes clean tables (the lookups are copied unchanged), the rejected rows
+    of each table tagged with their rule, the rule report and the distinct bad
+    values of the domain rules with their counts.  Missing source tables read
+    as empty, and rules on columns that a table lacks are skipped.
     Each table's tagged rows are staged once in a scratch zone and both its
     clean and rejected outputs read that copy.
     """
-    if source_dir is None:
-        raw = read_zone(spark, layout.raw, VALIDATED)
-        copied = {n: read_stage(spark, layout.raw, n, schemas.SOURCES[n]) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
-    else:
-        raw = {n: read_source(spark, source_dir, n, optional=True) for n in VALIDATED}
-        copied = {n: read_source(spark, source_dir, n, optional=True) for n in ("slots", "aircraft_lookup", "personnel_lookup")}
+    zone, suffix = (layout.raw, "") if source_dir is None else (Zone(source_dir), ".parquet")
+    raw = read_zone(spark, zone, VALIDATED, suffix)
+    copied = read_zone(spark, zone, ["aircraft_lookup", "personnel_lookup"], suffix)
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
         stage(df, layout.scratch, f"validated_{name}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fleetmart.functions.time import MICROS_PER_MINUTE, micros_between
 from fleetmart.plans.kpis import daily_flight_kpis, flight_measures, maintenance_flags
 
+HASHED_FEATURES = 1 << 15
+
 
 def schedule_features(flights: DataFrame) -> DataFrame:
     """Scheduling-time features: hour, weekday, month, cleaned airports and
@@ -42,11 +44,11 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _risk_pipeline(categorical: list[str], label: str) -> Pipeline:
-    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + ["f_block"], outputCol="features")
+    """Logistic regression on hashed features, whose size does not depend on the
+    number of aircraft or airports."""
+    hasher = FeatureHasher(inputCols=[*categorical, "f_block"], outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=500, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def fit_and_score(train: DataFrame, score: DataFrame, categorical: list[str], label: str, model_path: str) -> DataFrame:

@@ -84,13 +84,19 @@ def maintenance_kind_pivot(events: DataFrame) -> DataFrame:
 
 
 def logbook_by_reporter_airport(logbook: DataFrame, personnel_lookup: DataFrame) -> DataFrame:
-    """Monthly logbook reports and distinct reporters per reporters' home airport."""
-    reports = logbook.where(F.col("reportingdate").isNotNull()).select("reporteurid", "reportingdate")
+    """Monthly logbook reports and distinct reporters per reporters' home airport.
+
+    Reports are counted per reporter and month before the lookup, so a busy
+    reporter is one row of the join per month.
+    """
+    reports = logbook.where(F.col("reportingdate").isNotNull()).groupBy(
+        "reporteurid", month_id("reportingdate").alias("monthID")
+    ).agg(F.count(F.lit(1)).alias("_n"))
     home = personnel_lookup.select(F.col("reporteurid").alias("_rid"), F.col("airport"))
     joined = reports.join(home, reports["reporteurid"] == home["_rid"], "left")
-    return joined.groupBy(
-        F.coalesce(F.col("airport"), F.lit("UNK")).alias("airport"), month_id("reportingdate").alias("monthID")
-    ).agg(F.count(F.lit(1)).alias("reports"), F.countDistinct("reporteurid").alias("reporters"))
+    return joined.groupBy(F.coalesce(F.col("airport"), F.lit("UNK")).alias("airport"), "monthID").agg(
+        F.sum("_n").alias("reports"), F.countDistinct("reporteurid").alias("reporters")
+    )
 
 
 def top_reporters_per_month(logbook: DataFrame, k: int = 10) -> DataFrame:
@@ -214,14 +220,16 @@ def lookup_duplicate_registrations(aircraft_lookup: DataFrame) -> DataFrame:
 
 
 def slot_flight_reconciliation(slots: DataFrame, flights: DataFrame) -> DataFrame:
-    """Planned slots without a flown leg and legs without a slot."""
+    """Planned slots without a flown leg and legs without a slot.
+
+    Both tables are grouped together once; what only one of them holds has a
+    single ``side``.
+    """
     cols = ["aircraftregistration", "scheduleddeparture", "scheduledarrival"]
-    s = slots.select(*cols).distinct()
-    f = flights.select(*cols).distinct()
-    cond = [s[c].eqNullSafe(f[c]) for c in cols]
-    slot_only = s.join(f, cond, "left_anti").withColumn("side", F.lit("slot_only"))
-    flight_only = f.join(s, [f[c].eqNullSafe(s[c]) for c in cols], "left_anti").withColumn("side", F.lit("flight_only"))
-    return slot_only.unionByName(flight_only)
+    both = slots.select(*cols, F.lit(True).alias("_slot")).unionByName(flights.select(*cols, F.lit(False).alias("_slot")))
+    sides = both.groupBy(*cols).agg(F.min("_slot").alias("_all_slots"), F.max("_slot").alias("_any_slot"))
+    side = F.when(F.col("_any_slot"), "slot_only").otherwise("flight_only")
+    return sides.where(F.col("_all_slots") == F.col("_any_slot")).select(*cols, side.alias("side"))
 
 
 def work_order_package_integrity(workorders: DataFrame, workpackages: DataFrame) -> DataFrame:

@@ -336,7 +336,7 @@ def validate_all(tables: dict[str, DataFrame], materialize: Callable[[DataFrame,
 
     fl = flights_unique
     fl_rules = [r for r in ("BR12", "BR13", "BR18", "BR14") if usable(r)]
-    fl = mat(_then(fl, first_failing(fl, fl_rules)), "flights_rows")
+    fl = _then(fl, first_failing(fl, fl_rules))
     if usable("BR16"):
         alive = fl.where(F.col("rule").isNull()).drop("rule")
         flagged = slot_overlap_flags(alive).select(

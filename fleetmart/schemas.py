@@ -109,6 +109,9 @@ SOURCES: dict[str, StructType] = {
     "personnel_lookup": PERSONNEL_LOOKUP,
 }
 
+# Columns a source may lack; rules on them are then skipped.
+OPTIONAL_COLUMNS = {"maintenanceevents": {"airport", "mel"}}
+
 FLIGHT_COLUMNS = [f.name for f in FLIGHTS.fields]
 MAINTENANCE_COLUMNS = [f.name for f in MAINTENANCE_EVENTS.fields]
 

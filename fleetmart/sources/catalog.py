@@ -44,13 +44,19 @@ class JdbcSource:
     num_partitions: int | None = None
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, any_absent: bool = False) -> DataFrame:
     """Select the declared columns of source ``name`` by name (case-insensitive)
-    and cast them to the declared types; missing columns fail loudly."""
+    and cast them to the declared types.
+
+    Optional columns that the source lacks stay absent; any other missing
+    column raises, unless ``any_absent`` lets all of them be missing."""
     by_lower = {c.lower(): c for c in df.columns}
+    optional = schemas.OPTIONAL_COLUMNS.get(name, set())
     cols = []
     for f in schemas.SOURCES[name].fields:
         if f.name.lower() not in by_lower:
+            if any_absent or f.name in optional:
+                continue
             raise ValueError(f"source {name} lacks column {f.name}")
         cols.append(F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -59,10 +65,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_declared(spark: SparkSession, name: str, source) -> DataFrame:
     """Read source ``name`` from its location, conformed to its declared schema."""
     if isinstance(source, ParquetSource):
-        return spark.read.schema(schemas.SOURCES[name]).parquet(source.path)
+        return conform(spark.read.parquet(source.path), name)
     if isinstance(source, CsvSource):
-        columns = [f.name for f in schemas.SOURCES[name].fields]
-        return conform(extract_csv(spark, source.path, columns, source.sep, source.null_values), name)
+        return conform(extract_csv(spark, source.path, None, source.sep, source.null_values), name)
     if isinstance(source, JdbcSource):
         df = extract_jdbc(
             spark, source.url, source.query, source.properties, source.partition_column,

@@ -48,12 +48,12 @@ def extract_jdbc(
 def extract_csv(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     sep: str = ",",
     null_values: Sequence[str] = (),
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Read a headed delimited file, keep ``columns`` by name, all as text.
+    """Read a headed delimited file, keep ``columns`` (default all) by name, all as text.
 
     Columns are bound by header name, not position, and nothing is inferred;
     ``null_values`` lists the tokens that mean missing (none by default, so
@@ -61,6 +61,7 @@ def extract_csv(
     """
     reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding).option("inferSchema", False)
     df = reader.csv(path)
+    columns = columns or df.columns
     df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
     for token in null_values:
         df = df.select(*[F.when(F.col(c) == token, F.lit(None)).otherwise(F.col(c)).alias(c) for c in columns])

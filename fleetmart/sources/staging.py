@@ -31,10 +31,10 @@ def stage(df: DataFrame, zone: Zone, table: str) -> str:
 
 
 def read_stage(spark: SparkSession, zone: Zone, table: str, schema: StructType | None = None) -> DataFrame:
-    """Read a staged table; with ``schema`` a missing table reads as empty."""
+    """Read a staged table with the columns it has; with ``schema`` a missing
+    table reads as an empty one of that schema."""
     try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(zone.path(table))
+        return spark.read.parquet(zone.path(table))
     except AnalysisException as exc:
         if schema is not None and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)

@@ -51,9 +51,10 @@ class JdbcTarget:
 
     Appends go through Spark's JDBC writer, one transaction per partition, in
     batches of ``batch_size`` rows.  Emptying uses ``TRUNCATE`` through an
-    overwrite with ``truncate=true``; databases that refuse to truncate a
-    referenced parent need their children emptied first, which the refresh
-    job does.
+    overwrite with ``truncate=true``.  Some databases refuse to truncate a
+    table that a foreign key references, even when its children are empty:
+    disable those constraints there, or empty the tables with ``DELETE`` before
+    loading.
     """
 
     url: str

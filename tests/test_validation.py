@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetmart import schemas
 from fleetmart.operators.dedup import keep_first
-from fleetmart.plans import rules
+from fleetmart.plans import etl, rules
+from fleetmart.sources.catalog import ParquetSource, read_declared
+from fleetmart.sources.staging import read_stage
 from fleetmart.sources.tables import read_sources
 
 
@@ -81,6 +83,21 @@ def test_missing_table_and_column_are_skipped(spark):
     assert outcome.rejected("maintenanceevents").select("rule").collect()[0][0] == "BR7"
 
 
+def test_files_without_optional_columns_keep_their_events(spark, scratch):
+    folder = f"{scratch}/sources"
+    rows = [(f"M{i}", "QA-AAA", datetime(2025, 1, 1), 10, "Delay") for i in range(3)]
+    events = spark.createDataFrame(rows, "maintenanceid string, aircraftregistration string, starttime timestamp_ntz, duration bigint, kind string")
+    events.write.parquet(f"{folder}/maintenanceevents.parquet")
+    layout = etl.RunLayout(f"{scratch}/run")
+    status = {r["rule"]: r["status"] for r in etl.validate(spark, layout, folder).collect()}
+    assert (status["BR3"], status["BR6"], status["BR7"]) == ("applied", "skipped", "skipped")
+    assert read_stage(spark, layout.clean, "maintenanceevents").count() == 3
+    assert set(read_declared(spark, "maintenanceevents", ParquetSource(f"{folder}/maintenanceevents.parquet")).columns) == set(events.columns)
+    events.drop("kind").write.parquet(f"{scratch}/no_kind")
+    with pytest.raises(ValueError, match="kind"):
+        read_declared(spark, "maintenanceevents", ParquetSource(f"{scratch}/no_kind"))
+
+
 def _flights(spark, rows):
     return spark.createDataFrame(rows, schemas.FLIGHTS)
 
