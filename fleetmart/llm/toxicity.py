@@ -55,12 +55,18 @@ def _telling_words(feature: np.ndarray, text: np.ndarray, toxic: np.ndarray, min
     Each word counts once per distinct preceding word, so that the words of a
     text with many copies do not look telling.
     """
-    before = np.roll(feature, 1)
-    label = toxic[text].astype(np.int64)
-    contexts = np.unique(np.stack([feature, before, label]), axis=1)
-    hits = np.bincount(contexts[0], contexts[2], FEATURES)
-    all_contexts = np.bincount(contexts[0], minlength=FEATURES)
-    expected = all_contexts * (contexts[2].sum() / max(contexts.shape[1], 1))
+    # Word, preceding word and label packed into one integer each.
+    contexts = feature.astype(np.int64)
+    contexts *= FEATURES
+    contexts += np.roll(feature, 1)
+    contexts *= 2
+    contexts += toxic[text] > 0
+    contexts = np.unique(contexts)
+    bad = contexts % 2 > 0
+    words = contexts // (2 * FEATURES)
+    hits = np.bincount(words[bad], minlength=FEATURES)
+    all_contexts = np.bincount(words, minlength=FEATURES)
+    expected = all_contexts * (bad.sum() / max(len(contexts), 1))
     return (hits >= min_contexts) & (hits - expected >= min_excess * np.sqrt(np.maximum(expected, 1e-9)))
 
 
@@ -85,10 +91,10 @@ def fit_toxicity_model(labelled: DataFrame, max_texts: int = 12_000, steps: int
     features, sentences, owners, texts, at = [], [], [], [], 0
     for start, _, words in text_slices(sample.column("text"), SEPARATORS):
         sentence, owner = _sentences(words)
-        features.append(_features(words))
-        sentences.append(sentence + at)
-        owners.append(owner + start)
-        texts.append(words.text + start)
+        features.append(_features(words).astype(np.int32))
+        sentences.append((sentence + at).astype(np.int32))
+        owners.append((owner + start).astype(np.int32))
+        texts.append((words.text + start).astype(np.int32))
         at += len(owner)
     feature, sentence, owner, text = (np.concatenate(x) for x in (features, sentences, owners, texts))
     known = _telling_words(feature, text, toxic, min_contexts, min_excess)
