@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", (bucket("doc_id", 3) == 1).alias("held_out"))
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(documents.where("NOT held_out").join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").where(bucket("doc_id", 3) != 1)
+    model = toxicity.fit_toxicity_model(toxicity.labelled_texts(documents.where("NOT held_out"), labels))
     scored = toxicity.score_toxicity(documents, model)
     return scored.select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),

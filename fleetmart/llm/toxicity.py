@@ -70,7 +70,25 @@ def _telling_words(feature: np.ndarray, text: np.ndarray, toxic: np.ndarray, min
     return (hits >= min_contexts) & (hits - expected >= min_excess * np.sqrt(np.maximum(expected, 1e-9)))
 
 
-def fit_toxicity_model(labelled: DataFrame, max_texts: int = 12_000, steps: int = 1000, min_contexts: int = 4,
+MAX_TEXTS = 12_000
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_texts`` labelled documents, half of each
+    label where there are enough, chosen by the hash of ``doc_id``.
+
+    The labels are sampled before the join, so the sample goes to the texts and
+    no text is shuffled.
+    """
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
+    counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    limits = [max_texts / 2 / counts.get(toxic, 1) for toxic in (0, 1)]
+    chosen = labels.where(share < F.when(F.col("toxic") == 1, limits[1]).otherwise(limits[0]))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def fit_toxicity_model(labelled: DataFrame, max_texts: int = MAX_TEXTS, steps: int = 1000, min_contexts: int = 4,
                        min_excess: float = 4.5, rate: float = 1.0, bias: float = -9.0, prior: float = 0.1) -> ToxicityModel | None:
     """Learn from columns ``text`` and ``toxic`` (0 or 1); None unless both labels occur.
 
