@@ -2,7 +2,8 @@
 
 A sentence's probability is logistic in its words; a document is toxic unless
 every sentence is clean (noisy-or), so labels of whole documents are enough to
-learn which sentences offend.  The model is fitted on a bounded, balanced sample
+learn which sentences offend.  A sentence without any telling word has probability
+0, so a document's length alone says nothing.  The model is fitted on a bounded, balanced sample
 of labelled texts; scoring runs over whole texts in vectorised batches.
 
 Defined results: a null or empty text has no sentence and gets the score of a
@@ -49,6 +50,13 @@ def _chance(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def _sentence_chance(evidence: np.ndarray, bias: float) -> np.ndarray:
+    """Chance of each sentence by the sum of its words' weights: exactly 0 without
+    any, and logistic above that."""
+    least = _chance(bias)
+    return np.where(evidence > 0, np.maximum(_chance(evidence + bias) - least, 0) / (1 - least), 0.0)
+
+
 def _telling_words(feature: np.ndarray, text: np.ndarray, toxic: np.ndarray, min_contexts: int, min_excess: float) -> np.ndarray:
     """Which features stand in toxic texts far more often than chance explains.
 
@@ -95,8 +103,8 @@ def fit_toxicity_model(labelled: DataFrame, max_texts: int = MAX_TEXTS, steps: i
     The fit takes about ``max_texts`` texts, half of each label where there are
     enough, chosen by the text's hash.  Only words that stand in toxic texts at
     least ``min_contexts`` times and ``min_excess`` standard deviations more often
-    than expected carry weight.  ``bias`` is the log-odds of a sentence without
-    such words: low enough that a thousand of them still make a clean text.  ``prior`` is the weight of all toxic texts together.
+    than expected carry weight.  A sentence is as likely toxic as not once its words
+    weigh about ``-bias`` together.  ``prior`` is the weight of all toxic texts together.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
     counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
@@ -122,10 +130,10 @@ def fit_toxicity_model(labelled: DataFrame, max_texts: int = MAX_TEXTS, steps: i
     weights, speed = np.full(int(known.sum()), -bias), np.full(int(known.sum()), 1e-8)
     balance = np.where(toxic > 0, prior / max(toxic.sum(), 1), (1 - prior) / max((1 - toxic).sum(), 1)) * len(toxic)
     for _ in range(steps):
-        chance = _chance(np.bincount(sentence, weights[feature], len(owner)) + bias)
-        clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(toxic)))
+        evidence = np.bincount(sentence, weights[feature], len(owner))
+        clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(_sentence_chance(evidence, bias), 1 - 1e-12)), len(toxic)))
         pull = np.where(toxic > 0, clean / np.maximum(1 - clean, 1e-6), -1.0) * balance / len(toxic)
-        step = chance * pull[owner]
+        step = _chance(evidence + bias) * pull[owner]  # the slope of -log(1 - chance)
         gradient = np.bincount(feature, step[sentence], len(weights))
         speed += gradient**2
         weights = np.maximum(weights + rate * gradient / np.sqrt(speed), 0)
@@ -154,7 +162,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
             worst, peak = np.zeros(rows, np.int64), np.zeros(rows)
             for start, stop, words in text_slices(batch.column("text"), SEPARATORS):
                 sentence, owner = _sentences(words)
-                chance = _chance(np.bincount(sentence, model.weights[_features(words)], len(owner)) + model.bias)
+                chance = _sentence_chance(np.bincount(sentence, model.weights[_features(words)], len(owner)), model.bias)
                 n = stop - start
                 total[start:stop] = -np.expm1(np.bincount(owner, np.log1p(-np.minimum(chance, 1 - 1e-12)), n))
                 count[start:stop] = np.bincount(owner, minlength=n)
