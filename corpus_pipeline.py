@@ -4,12 +4,14 @@ Each stage takes what the one before kept, as a stored table, and applies one
 operator to all of it:
 
 1. quality: documents that break the quality rules go;
-2. near duplicates: of each group of near copies the smallest id stays;
+2. near duplicates: of each group of near copies one row stays, with the smallest id;
 3. decontamination: documents that hold a benchmark passage go;
 4. secrets: credentials in the text are replaced by a mark;
 5. mix: every document is placed, once or repeatedly, so that sources reach
    their target weights.
 
+Ids may repeat or be null: rows are told apart by where they are stored.
+
 ``run(spark, folder)`` applies them to ``documents`` in ``folder``.
 """
 
@@ -31,16 +33,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return quality_rules(docs).where("kept").select(docs.columns)
 
 
+PLACE = ["_file", "_index"]
+
+
+def with_place(docs: DataFrame) -> DataFrame:
+    """``docs``, a stored table, with the columns ``PLACE`` that name each row."""
+    return docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id stay."""
-    surplus = similarity_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group: the one with the smallest id, or any if none has an id."""
+    rows = with_place(docs)
+    ranked = rows.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *PLACE))
+    surplus = similarity_groups(ranked).where("doc_id != component_id").select(*(f"doc_id.{name}" for name in PLACE))
+    return rows.join(surplus, PLACE, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten-word passage with the benchmark."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_place(docs)
+    found = contamination(rows.withColumn("doc_id", F.struct(*PLACE)), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select("doc_id.*"), PLACE, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
