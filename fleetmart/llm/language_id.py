@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import LOWER
+from fleetmart.llm.staging import stage
 
 UNKNOWN = "und"
 BATCH_TEXTS = 256
@@ -101,12 +102,15 @@ def _batches(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def labelled_sample(documents: DataFrame, per_language: int) -> list[tuple[str, str]]:
-    """About ``per_language`` texts of each label, chosen by the text's hash."""
+    """About ``per_language`` distinct texts of each label, or all where there are
+    fewer, chosen by the text's hash."""
     labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    counts = documents.where("text IS NOT NULL AND lang IS NOT NULL").groupBy("lang").count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.join(F.broadcast(counts), "lang").where(share * F.col("count") < per_language)
-    return [(row["text"], row["lang"]) for row in chosen.select("text", "lang").orderBy(F.xxhash64("text")).collect()]
+    labelled = labelled.select("lang", F.xxhash64("text").alias("key"), "text")
+    keys = stage(labelled.select("lang", "key").distinct(), "labelled-texts")
+    share = F.pmod("key", F.lit(1 << 30)) / float(1 << 30)
+    chosen = keys.join(F.broadcast(keys.groupBy("lang").count()), "lang").where(share * F.col("count") < per_language)
+    texts = labelled.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    return [(row["text"], row["lang"]) for row in texts.orderBy("key", "lang").collect()]
 
 
 def fit_language_model(documents: DataFrame, landmarks_per_language: int = 40, per_language: int = 400,
