@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm import decontamination, jaccard, language_id, language_model, mixing, pii, quality, secrets, toxicity, warc
+from fleetmart.llm import (
+    decontamination, divergence, jaccard, language_id, language_model, mixing, pii, quality, search, secrets, simhash, toxicity, warc,
+)
 from fleetmart.llm.text import bucket
 from fleetmart.session import new_run_folder
 
@@ -101,3 +103,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         digest.alias("items_sha256"), "contaminated")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search.top_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links of nearly equal SimHash fingerprints connect."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set them apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
