@@ -12,9 +12,9 @@ bits.  Linked fingerprints meet under a common key, made of two parts:
   up to two bits have such a codeword in common.  Its index is the fuzzy part.
 
 So every fingerprint has at most 60 keys, and fingerprints that share one are
-compared.  Equal fingerprints count once.  Keys that many fingerprints share are
-compared block by block, and a comparison returns links that connect the same
-fingerprints as all links would, so a crowded key costs few rows.
+compared, block by block under crowded keys.  Equal fingerprints count once.  A
+comparison returns one link per fingerprint, which together connect the same ones as
+all links would, so large groups cost few rows.
 
 Defined results: a null text or one without words has fingerprint zero and links
 like any other; one with fewer words than a shingle has its whole word sequence as
@@ -144,18 +144,50 @@ def _keyed(nodes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ links
 
 
-def forest(marks: np.ndarray, distance: int = DISTANCE) -> np.ndarray:
-    """For each fingerprint the place of one that links reach from it, the same for all that are connected."""
-    near = np.bitwise_count(marks[:, None] ^ marks[None, :]) <= distance
-    a, b = np.nonzero(near)
-    starts = np.searchsorted(a, np.arange(len(marks)))
+def _forest(marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """Links that connect the same of the distinct ``marks`` as those between the places
+    ``a`` and ``b``: from each one to the smallest that it reaches."""
     label = np.arange(len(marks))
     while True:
-        lowest = np.minimum.reduceat(label[b], starts)
-        lowest = lowest[lowest]
-        if (lowest == label).all():
-            return label
-        label = lowest
+        low, new = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == label).all():
+            linked = label != np.arange(len(marks))
+            return pa.table({"a": marks[linked], "b": marks[label[linked]]})
+        label = new
+
+
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= DISTANCE
+
+
+def _links_under_keys(few: DataFrame) -> DataFrame:
+    """Links among the fingerprints of keys that few share.  A task compares the
+    neighbours in key order, a batch at a time."""
+    def compare(keys: np.ndarray, nodes: np.ndarray) -> pa.Table:
+        marks, place = np.unique(nodes, return_inverse=True)
+        a, b = [place[:0]], [place[:0]]
+        for step in range(1, len(keys)):
+            same = keys[step:] == keys[:-step]
+            if not same.any():
+                break
+            near = np.flatnonzero(same & _near(nodes[step:], nodes[:-step]))
+            a.append(place[near])
+            b.append(place[near + step])
+        return _forest(marks, np.concatenate(a), np.concatenate(b))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, nodes = np.empty(0, np.int32), np.empty(0, np.int64)
+        for batch in batches:
+            keys, nodes = np.append(keys, batch.column("key").to_numpy()), np.append(nodes, batch.column("node").to_numpy())
+            whole = np.searchsorted(keys, keys[-1]) if len(keys) else 0
+            yield from compare(keys[:whole], nodes[:whole]).to_batches()
+            keys, nodes = keys[whole:], nodes[whole:]
+        yield from compare(keys, nodes).to_batches()
+
+    return few.select("key", "node").repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
 def _links_in_crowds(crowded: DataFrame) -> DataFrame:
@@ -167,10 +199,8 @@ def _links_in_crowds(crowded: DataFrame) -> DataFrame:
         "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
-        marks = table.column("node").to_numpy()
-        root = marks[forest(marks.view(np.uint64))]
-        linked = root != marks
-        return pa.table({"a": marks[linked], "b": root[linked]})
+        marks = np.sort(table.column("node").to_numpy())
+        return _forest(marks, *np.nonzero(_near(marks[:, None], marks[None, :])))
 
     return pairs.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -180,20 +210,18 @@ def linked_fingerprints(nodes: DataFrame) -> DataFrame:
     keyed = stage(_keyed(nodes), "simhash-keys")
     crowds = keyed.groupBy("key").count().where("count > 1")
     met = stage(keyed.join(crowds, "key"), "simhash-met")
-    few = met.where(F.col("count") <= CROWD)
-    left, right = few.select("key", F.col("node").alias("a")), few.select("key", F.col("node").alias("b"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE
-    pairs = left.join(right, "key").where((F.col("a") < F.col("b")) & near).select("a", "b")
-    return stage(pairs.union(_links_in_crowds(met.where(F.col("count") > CROWD))).distinct(), "simhash-links")
+    links = _links_under_keys(met.where(F.col("count") <= CROWD)).union(_links_in_crowds(met.where(F.col("count") > CROWD)))
+    return stage(links.distinct(), "simhash-links")
 
 
 def simhash_groups(documents: DataFrame, width: int = 4) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``fingerprint`` as 16 hexadecimal digits and
     ``component_id``, the smallest id that links reach, its own included."""
     marked = stage(fingerprints(documents, width), "simhash-fingerprints")
-    links = linked_fingerprints(marked.select("fingerprint").distinct())
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
-    placed = marked.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
-    smallest = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "group").select(
+    nodes = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-nodes")
+    groups = connected_components(linked_fingerprints(nodes), "a", "b").withColumnRenamed("node", "fingerprint")
+    placed = nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    smallest = placed.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = placed.select("fingerprint", "group").join(smallest, "group").select("fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
