@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetmart import schemas
 from fleetmart.operators.dedup import keep_first
-from fleetmart.plans import approx, etl, increments, kpis, models, network, operations, reports, rules, warehouse
+from fleetmart.plans import approx, conformed_load, etl, incremental_load, increments, kpis, models, network, operations, reports, rules, warehouse
 from fleetmart.plans.etl import RunLayout
 from fleetmart.session import new_run_folder
 from fleetmart.sources.staging import read_stage, stage
@@ -230,6 +230,22 @@ def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return increments.read_increments(spark, staged, schemas.FLIGHT_COLUMNS)
 
 
+def load_conformed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads a warehouse that meets every constraint and counts what was quarantined."""
+    return conformed_load.load_conformed(spark, source_dir, _layout(spark, "load_conformed_warehouse"))
+
+
+def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads a warehouse in three runs (cut-offs 2025-04-01, 2025-08-16, none) and
+    returns the rows and totals of its tables after each."""
+    store = incremental_load.IncrementalWarehouse(new_run_folder(spark, "incremental_warehouse_load"))
+    sources = read_sources(spark, source_dir, STAR_SOURCES)
+    for cutoff in (datetime(2025, 4, 1), datetime(2025, 8, 16), None):
+        run = incremental_load.load_increment(spark, sources, store, cutoff)
+        stage(incremental_load.table_totals(spark, store, run), store.zone("reports"), f"after={run}")
+    return spark.read.parquet(store.zone("reports").root).drop("after")
+
+
 def daily_utilization_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the fact from rows before 2025-07-01, then merges the rest as a
     late batch (twice, to show the merge is idempotent)."""

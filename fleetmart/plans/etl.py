@@ -14,7 +14,7 @@ Layout of a run folder::
     rejects/<Table>_<col>_errors   foreign-key rejects as headed CSV
     reports/<name>          validation, overflow, lookup-miss and audit reports
     warehouse/<TABLE>       default Parquet warehouse target
-    phases/<phase>          completion marks
+    phases                  which phases are complete, and on which inputs
 """
 
 from __future__ import annotations
@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 
 from fleetmart import schemas
 from fleetmart.plans import rules, warehouse
+from fleetmart.plans.ledger import PHASES, PhaseLedger
 from fleetmart.sources.catalog import conform, folder_catalog, read_declared
 from fleetmart.sources.staging import Zone, read_stage, stage, write_rejects
 from fleetmart.sources.warehouse_target import ParquetTarget
 
-PHASES = ["extract", "validate", "transform", "load"]
 STAR_INPUTS = ["flights", "maintenanceevents", "technicallogbookorders", "aircraft_lookup", "personnel_lookup"]
 VALIDATED = ["flights", "maintenanceevents", "operationinterruption", "technicallogbookorders", "workorders", "workpackages", "attachments"]
 
 
+class PhaseNotCompleted(RuntimeError):
+    """A run was to start behind a phase that is unfinished or out of date."""
+
+
 @dataclass(frozen=True)
 class RunLayout:
     """Folders of one ETL run under ``root``."""
@@ -72,6 +76,10 @@ class RunLayout:
     def rejects_folder(self) -> str:
         return f"{self.root.rstrip('/')}/rejects"
 
+    @property
+    def ledger(self) -> PhaseLedger:
+        return PhaseLedger(Zone(self.root))
+
     @property
     def warehouse(self) -> ParquetTarget:
         return ParquetTarget(f"{self.root.rstrip('/')}/warehouse")
@@ -79,7 +87,7 @@ class RunLayout:
 
 def _counts(spark: SparkSession, zone: Zone, tables: list[str], label: str = "rows") -> DataFrame:
     parts = [
-        read_stage(spark, zone, t).agg(F.count(F.lit(1)).alias(label)).select(F.lit(t).alias("table_name"), label)
+        read_stage(spark, zone, t, {**schemas.SOURCES, **schemas.WAREHOUSE}[t]).agg(F.count(F.lit(1)).alias(label)).select(F.lit(t).alias("table_name"), label)
         for t in tables
     ]
     out = parts[0]
@@ -88,21 +96,6 @@ def _counts(spark: SparkSession, zone: Zone, tables: list[str], label: str = "ro
     return out
 
 
-def mark_phase(spark: SparkSession, layout: RunLayout, phase: str) -> None:
-    stage(spark.createDataFrame([(phase,)], "phase string"), layout.zone("phases"), phase)
-
-
-def completed_phases(spark: SparkSession, layout: RunLayout) -> list[str]:
-    done = []
-    for phase in PHASES:
-        try:
-            read_stage(spark, layout.zone("phases"), phase).schema
-            done.append(phase)
-        except Exception:
-            continue
-    return done
-
-
 # ------------------------------------------------------------------ extract
 
 
@@ -116,9 +109,10 @@ def extract_sources(spark: SparkSession, sources, layout: RunLayout, names: list
     """
     catalog = folder_catalog(sources) if isinstance(sources, str) else dict(sources)
     names = names or [n for n in schemas.SOURCES if n in catalog]
+    started = layout.ledger.begin(spark, "extract")
     for name in names:
         stage(read_declared(spark, name, catalog[name]), layout.raw, name)
-    mark_phase(spark, layout, "extract")
+    layout.ledger.complete(spark, started)
     return _counts(spark, layout.raw, names)
 
 
@@ -142,6 +136,7 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
     Each table's tagged rows are staged once in a scratch zone and both its
     clean and rejected outputs read that copy.
     """
+    started = layout.ledger.begin(spark, "validate", "extract" if source_dir is None else None)
     zone, suffix = (layout.raw, "") if source_dir is None else (Zone(source_dir), ".parquet")
     raw = read_zone(spark, zone, VALIDATED, suffix)
     copied = read_zone(spark, zone, ["aircraft_lookup", "personnel_lookup"], suffix)
@@ -162,7 +157,7 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
         if column in rejected.columns:
             bad = rejected.where(F.col("rule") == rule).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
             stage(bad, layout.reports, f"bad_values_{rule}")
-    mark_phase(spark, layout, "validate")
+    layout.ledger.complete(spark, started)
     return read_stage(spark, layout.reports, "validation")
 
 
@@ -229,6 +224,7 @@ def build_star_schema(spark: SparkSession, layout: RunLayout, source_zone: Zone
     their rejects and the overflow report.  A missing input raises.  Returns table_name and rows.
     """
     src = {name: read_stage(spark, source_zone or layout.raw, name) for name in STAR_INPUTS}
+    started = layout.ledger.begin(spark, "transform", "validate" if source_zone == layout.clean else "extract")
     dims = stage_dimensions(spark, layout, src)
     u_checked = stage_utilization(spark, layout, src, dims)
     l_checked = stage_logbook(spark, layout, src, dims)
@@ -238,7 +234,7 @@ def build_star_schema(spark: SparkSession, layout: RunLayout, source_zone: Zone
     flights, logbook = src["flights"], src["technicallogbookorders"]
     stage(warehouse.aircraft_lookup_misses(flights, logbook, src["aircraft_lookup"]), layout.reports, "aircraft_lookup_misses")
     stage(warehouse.personnel_lookup_misses(logbook, src["personnel_lookup"]), layout.reports, "personnel_lookup_misses")
-    mark_phase(spark, layout, "transform")
+    layout.ledger.complete(spark, started)
     return _counts(spark, layout.transformed, schemas.LOAD_ORDER)
 
 
@@ -272,11 +268,12 @@ def refresh_warehouse(spark: SparkSession, layout: RunLayout, target=None) -> Da
     same targets.  Returns table_name and the target's rows after the run."""
     target = target or layout.warehouse
     star = staged_star(spark, layout)
+    started = layout.ledger.begin(spark, "load", "transform")
     for table in reversed(schemas.LOAD_ORDER):
         target.empty(spark, table, star[table].schema)
     for table in schemas.LOAD_ORDER:
         target.write(star[table], table, "append")
-    mark_phase(spark, layout, "load")
+    layout.ledger.complete(spark, started)
     parts = [
         target.read(spark, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in schemas.LOAD_ORDER
@@ -297,31 +294,35 @@ def run_etl(
     validate_sources: bool = False,
     target=None,
     start_phase: str = "extract",
+    end_phase: str = "load",
 ) -> DataFrame:
     """Extract, optionally validate, transform, audit and load.
 
     ``sources`` is a folder of Parquet tables or a source catalog.
     ``start_phase`` skips the phases before it and reuses what they staged;
     the phase it names is rerun from its start, replacing partial output.
-    A skipped phase that has not completed under ``layout`` raises before
-    anything is written.
+    The run is refused before anything is written if a skipped phase is not complete
+    on what is staged now, see :mod:`fleetmart.plans.ledger`.  ``end_phase`` is the
+    last one to run.
     Loading is skipped when the audit finds any violation.  Returns
     table_name, rows (staged) and loaded per warehouse table.
     """
-    first = PHASES.index(start_phase)
-    needed = [phase for phase in PHASES[:first] if validate_sources or phase != "validate"]
-    missing = sorted(set(needed) - set(completed_phases(spark, layout)), key=PHASES.index)
+    first, last = PHASES.index(start_phase), PHASES.index(end_phase)
+    missing = layout.ledger.missing(spark, start_phase, validate_sources)
     if missing:
-        raise RuntimeError(f"cannot start at {start_phase}: not completed under {layout.root}: {', '.join(missing)}")
-    if first <= PHASES.index("extract"):
+        raise PhaseNotCompleted(f"cannot start at {start_phase}: not completed under {layout.root}: {', '.join(missing)}")
+    runs = lambda phase: first <= PHASES.index(phase) <= last
+    if runs("extract"):
         extract_sources(spark, sources, layout)
-    if validate_sources and first <= PHASES.index("validate"):
+    if validate_sources and runs("validate"):
         validate(spark, layout)
-    if first <= PHASES.index("transform"):
+    if runs("transform"):
         build_star_schema(spark, layout, layout.clean if validate_sources else layout.raw)
-    report = audit(spark, layout)
-    clean_audit = (report.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0] or 0) == 0
-    if clean_audit:
-        refresh_warehouse(spark, layout, target)
+    clean_audit = False
+    if runs("load"):
+        report = audit(spark, layout)
+        clean_audit = (report.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0] or 0) == 0
+        if clean_audit:
+            refresh_warehouse(spark, layout, target)
     rows = _counts(spark, layout.transformed, schemas.LOAD_ORDER)
     return rows.withColumn("loaded", F.lit(bool(clean_audit)))

@@ -130,9 +130,10 @@ def utilization_checked(
     return first_failed_key(daily, [("aircraftID", aircraft_dim, "ID"), ("timeID", temporal_dim, "ID")])
 
 
-def fit_utilization(kept: DataFrame) -> DataFrame:
+def fit_utilization(kept: DataFrame, *extra: str) -> DataFrame:
+    """The fact's columns with fitted measures, and ``extra`` ones as they are."""
     caps = schemas.MEASURE_CAPS["AircraftUtilization"]
-    return kept.select("aircraftID", "timeID", *[fit_measure(F.col(c), caps[c]).alias(c) for c in UTILIZATION_MEASURES])
+    return kept.select("aircraftID", "timeID", *[fit_measure(F.col(c), caps[c]).alias(c) for c in UTILIZATION_MEASURES], *extra)
 
 
 def aircraft_utilization_fact(checked: DataFrame) -> DataFrame:
@@ -153,9 +154,13 @@ def logbook_checked(logbook: DataFrame, aircraft_dim: DataFrame, months_dim: Dat
 
 
 def logbook_reporting_fact(checked: DataFrame) -> DataFrame:
-    kept = checked.where(F.col("failed_column").isNull())
+    return fit_logbook(checked.where(F.col("failed_column").isNull()))
+
+
+def fit_logbook(kept: DataFrame, *extra: str) -> DataFrame:
+    """The fact's columns with the fitted count, and ``extra`` ones as they are."""
     cap = schemas.MEASURE_CAPS["LogBookReporting"]["counter"]
-    return kept.select("aircraftID", "monthID", "personID", fit_measure(F.col("counter"), cap).alias("counter"))
+    return kept.select("aircraftID", "monthID", "personID", fit_measure(F.col("counter"), cap).alias("counter"), *extra)
 
 
 def logbook_rejects(checked: DataFrame) -> DataFrame:

@@ -30,11 +30,15 @@ def stage(df: DataFrame, zone: Zone, table: str) -> str:
     return path
 
 
-def read_stage(spark: SparkSession, zone: Zone, table: str, schema: StructType | None = None) -> DataFrame:
+def read_stage(
+    spark: SparkSession, zone: Zone, table: str, schema: StructType | None = None, declared: bool = False
+) -> DataFrame:
     """Read a staged table with the columns it has; with ``schema`` a missing
-    table reads as an empty one of that schema."""
+    table reads as an empty one of that schema.  With ``declared`` an existing
+    one is read with that schema too, partition columns included."""
     try:
-        return spark.read.parquet(zone.path(table))
+        reader = spark.read.schema(schema) if declared and schema is not None else spark.read
+        return reader.parquet(zone.path(table))
     except AnalysisException as exc:
         if schema is not None and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)

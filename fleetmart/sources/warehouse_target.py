@@ -7,12 +7,16 @@ upper case, as the target tables declare them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from fleetmart.sources.staging import Zone, read_stage
+
 
 def uppercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
@@ -45,6 +49,40 @@ class ParquetTarget:
             return False
 
 
+@dataclass(frozen=True)
+class VersionedTarget:
+    """Warehouse tables whose contents are replaced together.
+
+    New contents are written beside the current ones.  Readers see them once all six
+    tables are complete and the switch, one row in ``switches``, is written.
+    """
+
+    root: str
+
+    def _switches(self, spark: SparkSession) -> DataFrame:
+        return read_stage(spark, Zone(self.root), "switches", StructType.fromDDL("number long, contents string"))
+
+    def current(self, spark: SparkSession) -> ParquetTarget | None:
+        """The contents in force, None before the first switch."""
+        last = self._switches(spark).agg(F.max(F.struct("number", "contents")).alias("last")).select("last.*").first()
+        return None if last.contents is None else ParquetTarget(f"{self.root.rstrip('/')}/{last.contents}")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        contents = self.current(spark)
+        if contents is None:
+            raise LookupError(f"no contents under {self.root} yet")
+        return contents.read(spark, table)
+
+    def replace(self, spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+        """Write ``tables`` in the given order, parents first, and switch to them."""
+        contents = f"contents-{uuid.uuid4().hex[:12]}"
+        for name, rows in tables.items():
+            ParquetTarget(f"{self.root.rstrip('/')}/{contents}").write(rows, name, "errorifexists")
+        number = self._switches(spark).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+        spark.createDataFrame([(number, contents)], "number long, contents string").coalesce(1).write.mode("append").parquet(
+            Zone(self.root).path("switches"))
+
+
 @dataclass(frozen=True)
 class JdbcTarget:
     """Warehouse tables in a database reached over JDBC.

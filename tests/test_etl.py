@@ -6,9 +6,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fleetmart import jobs, schemas
 from fleetmart.plans import etl, increments, warehouse
+from fleetmart.sources.catalog import ParquetSource, folder_catalog
 from fleetmart.sources.staging import read_stage
 from fleetmart.sources.tables import read_source, read_sources
 from fleetmart.sources.warehouse_target import ParquetTarget
@@ -139,3 +141,34 @@ def test_resuming_a_validated_run_needs_the_validation(spark, source, scratch):
     etl.extract_sources(spark, source, layout)
     with pytest.raises(RuntimeError, match="validate"):
         etl.run_etl(spark, source, layout, validate_sources=True, start_phase="transform")
+
+
+def test_a_run_cannot_pass_an_interrupted_one(spark, source, scratch):
+    """A second run that stops while it replaces the sources leaves nothing to resume from."""
+    layout = etl.RunLayout(scratch)
+    whole = folder_catalog(source)
+    etl.run_etl(spark, whole, layout)
+    with pytest.raises(AnalysisException):
+        etl.run_etl(spark, whole | {"slots": ParquetSource(f"{scratch}/nothing")}, layout)
+    for phase in ("transform", "load"):
+        with pytest.raises(etl.PhaseNotCompleted):
+            etl.run_etl(spark, whole, layout, start_phase=phase)
+    etl.run_etl(spark, whole, layout, end_phase="extract")
+    with pytest.raises(etl.PhaseNotCompleted, match="transform"):
+        etl.run_etl(spark, whole, layout, start_phase="load")
+    etl.run_etl(spark, whole, layout, start_phase="transform")
+    etl.run_etl(spark, whole, layout, start_phase="load")
+
+
+def test_a_clean_audit_loads_the_same_from_every_start(spark, source, scratch, monkeypatch):
+    """With an audit that finds nothing, the tables are loaded whatever phase a run starts at."""
+    def nothing_wrong(spark, layout):
+        return spark.createDataFrame([("Months", "pk", 0)], "table_name string, constraint_name string, violations long")
+
+    monkeypatch.setattr(etl, "audit", nothing_wrong)
+    layout = etl.RunLayout(scratch)
+    for phase in ("extract", "transform", "load"):
+        assert all(r.loaded for r in etl.run_etl(spark, source, layout, start_phase=phase).collect())
+        for table in schemas.LOAD_ORDER:
+            staged = read_stage(spark, layout.transformed, table)
+            assert same_rows(layout.warehouse.read(spark, table).toDF(*staged.columns), staged)
