@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from fleetmart import schemas
 from fleetmart.operators.dedup import keep_first
-from fleetmart.plans import approx, conformed_load, etl, incremental_load, increments, kpis, models, network, operations, reports, rules, warehouse
+from fleetmart.plans import (
+    approx, conformed_load, etl, incremental_load, increments, kpis, maintenance, models, network, operations, reports, rules, warehouse,
+)
 from fleetmart.plans.etl import RunLayout
 from fleetmart.session import new_run_folder
 from fleetmart.sources.staging import read_stage, stage
@@ -575,3 +577,16 @@ def fleet_availability(spark: SparkSession, source_dir: str) -> DataFrame:
 def reporter_workload_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
     logbook, people, flights = _src(spark, source_dir, "technicallogbookorders", "personnel_lookup", "flights")
     return reports.reporter_workload_by_airport(logbook, people, flights)
+
+
+# ------------------------------------------------------------ maintenance planning
+
+
+def open_defect_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    logbook, work_orders = _src(spark, source_dir, "technicallogbookorders", "workorders")
+    return maintenance.open_defect_backlog(logbook, work_orders)
+
+
+def station_maintenance_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    events, flights = _src(spark, source_dir, "maintenanceevents", "flights")
+    return maintenance.station_maintenance_load(events, flights)
