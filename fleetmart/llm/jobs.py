@@ -6,6 +6,8 @@ with production settings to every row and the whole text.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from fleetmart.llm import (
 from fleetmart.llm.text import bucket
 from fleetmart.session import new_run_folder
 
-PSEUDONYM_KEY = "replace-with-a-secret-key"
+#: Setting with the secret key of pseudonyms.  Values are linked between runs only under one key.
+PSEUDONYM_KEY = "spark.fleetmart.pseudonymKey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,9 +67,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal data replaced by format-preserving pseudonyms."""
+    """Documents with personal data replaced by format-preserving pseudonyms, under the
+    session's key or else one made for this run."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return pii.pseudonymize(documents, PSEUDONYM_KEY).withColumn("n_replaced", F.size("pii_spans"))
+    key = spark.conf.get(PSEUDONYM_KEY, None) or token_hex(32)
+    return pii.pseudonymize(documents, key).withColumn("n_replaced", F.size("pii_spans"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

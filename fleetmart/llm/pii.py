@@ -17,7 +17,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import hmac
+import math
 import re
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,9 +36,7 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
     digits in base ceil(sqrt(size)), walked until the result is in range."""
     if size < 2:
         return value
-    base = int(size**0.5)
-    while base * base < size:
-        base += 1
+    base = math.isqrt(size - 1) + 1
     while True:
         left, right = divmod(value, base)
         for turn in range(ROUNDS):
@@ -70,7 +70,7 @@ def _number(text: str, key: bytes, tweak: str, fixed: int = 0) -> str:
     """``text`` with all digits after the first ``fixed`` permuted together."""
     digits = _digits(text)
     moved = digits[fixed:]
-    return _refill(text, digits[:fixed] + str(permute(int(moved), 10 ** len(moved), key, tweak + digits[:fixed])).zfill(len(moved)))
+    return _refill(text, digits[:fixed] + str(permute(int(moved), 10 ** len(moved), key, tweak)).zfill(len(moved)))
 
 
 def card(text: str, key: bytes) -> str | None:
@@ -123,43 +123,81 @@ def date(text: str, key: bytes) -> str | None:
     return "".join(parts)
 
 
+ALPHANUMERIC = string.digits + string.ascii_lowercase
+
+
 def email(text: str, key: bytes) -> str | None:
-    """The local part becomes another of the same length in letters and digits; the domain stays."""
+    """Letters and digits of the local part are permuted together, by up to 48; dots, signs and
+    the domain stay.  A local part with other letters becomes a hash of 24 characters."""
     local, domain = text.rsplit("@", 1)
-    size = 36 ** min(len(local), 24)
-    value = int.from_bytes(hmac.digest(key, local.lower().encode(), hashlib.sha256), "big") % size
-    if local.isascii() and local.isalnum() and len(local) <= 24:
-        value = permute(int(local, 36), size, key, "email")
+    local = local.lower()
+    if not local.isascii():
+        value = int.from_bytes(hmac.digest(key, local.encode(), hashlib.sha256), "big") % 36**24
+        return f"{_base36(value, 24)}@{domain}"
+    plain = "".join(c for c in local if c.isalnum())
+    moved = ""
+    for at in range(0, len(plain), 48):
+        part = plain[at: at + 48]
+        moved += _base36(permute(int(part, 36), 36 ** len(part), key, "email" + plain[:at]), len(part))
+    source = iter(moved)
+    return "".join(next(source) if c.isalnum() else c for c in local) + f"@{domain}"
+
+
+def _base36(value: int, length: int) -> str:
     out = ""
-    for _ in range(min(len(local), 24)):
+    for _ in range(length):
         value, digit = divmod(value, 36)
-        out = "0123456789abcdefghijklmnopqrstuvwxyz"[digit] + out
-    return f"{out}@{domain}"
+        out = ALPHANUMERIC[digit] + out
+    return out
+
+
+DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)+")
+LOCAL = re.compile(r"[\w.+-]")
+
+
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from its at sign both ways, so that
+    a long run of letters is read once."""
+    at, end = text.find("@"), 0
+    while at >= 0:
+        start, domain = at, DOMAIN.match(text, at + 1)
+        while domain and start > end and LOCAL.match(text, start - 1):
+            start -= 1
+        if start < at:
+            end = domain.end()
+            yield start, end
+        at = text.find("@", at + 1)
 
 
 PATTERNS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
-    ("email", r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+", email),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", ip_address),
     ("date", r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}([/.])\d{2}\1\d{4})(?![\w/-])", date),
     ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
     ("card", r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d(?:[ .-]?\d){9,14}(?!\w)", phone),
 )
-FOUND = [(kind, re.compile(pattern), replace) for kind, pattern, replace in PATTERNS]
+MAKERS = {"email": email} | {kind: replace for kind, _, replace in PATTERNS}
+
+
+def _spans_of(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
+    compiled = re.compile(pattern)
+    return lambda text: (match.span() for match in compiled.finditer(text))
+
+
+FINDERS = {"email": email_spans} | {kind: _spans_of(pattern) for kind, pattern, _ in PATTERNS}
 
 
 def pseudonymize_text(text: str, key: bytes, replace: Callable[[str, str], str | None]) -> tuple[str, list[tuple[str, int, int]]]:
     """The new text, and ``(kind, start, end)`` of each replaced value in the old one.
     Where patterns overlap, the earlier listed kind wins."""
     spans: list[tuple[int, int, str, str]] = []
-    for kind, pattern, _ in FOUND:
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            if any(start < e and s < end for s, e, _, _ in spans):
-                continue
-            new = replace(kind, match.group())
+    taken = bytearray(len(text))
+    for kind, find in FINDERS.items():
+        for start, end in find(text):
+            new = None if 1 in taken[start:end] else replace(kind, text[start:end])
             if new is not None:
                 spans.append((start, end, kind, new))
+                taken[start:end] = b"\1" * (end - start)
     out, at = [], 0
     for start, end, _, new in sorted(spans):
         out += [text[at:start], new]
@@ -176,8 +214,7 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     secret = key.encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        makers = {kind: make for kind, _, make in FOUND}
-        replace = lru_cache(maxsize=100_000)(lambda kind, value: makers[kind](value, secret))
+        replace = lru_cache(maxsize=100_000)(lambda kind, value: MAKERS[kind](value, secret))
         kind_of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             column = batch.column("text")
