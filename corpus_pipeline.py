@@ -10,7 +10,9 @@ operator to all of it:
 5. mix: every document is placed, once or repeatedly, so that sources reach
    their target weights.
 
-Ids may repeat or be null: rows are told apart by where they are stored.
+Ids may repeat or be null: rows are told apart by where they are stored.  A null
+text fails the quality rules, an empty table gives an empty corpus, and further
+columns pass through all stages but the last, whatever their names.
 
 ``run(spark, folder)`` applies them to ``documents`` in ``folder``.
 """
@@ -29,16 +31,24 @@ from fleetmart.llm.staging import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules(docs).where("kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    The verdicts are stored before they are used, because a filter on them would be
+    worked out again and again for each of its conditions.
+    """
+    row = F.struct(*docs.columns).alias("row")
+    judged = stage(quality_rules(docs.select("text", row)).select("row", "kept"), "quality-verdicts")
+    return judged.where("kept").select("row.*")
 
 
 PLACE = ["_file", "_index"]
 
 
 def with_place(docs: DataFrame) -> DataFrame:
-    """``docs``, a stored table, with the columns ``PLACE`` that name each row."""
-    return docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+    """``doc_id``, ``text`` and the whole ``row`` of ``docs``, a stored table, with the columns
+    ``PLACE`` that name each row."""
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"), *(value.alias(name) for name, value in place.items()))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,21 +56,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     rows = with_place(docs)
     ranked = rows.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *PLACE))
     surplus = similarity_groups(ranked).where("doc_id != component_id").select(*(f"doc_id.{name}" for name in PLACE))
-    return rows.join(surplus, PLACE, "left_anti").select(docs.columns)
+    return rows.join(surplus, PLACE, "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten-word passage with the benchmark."""
     rows = with_place(docs)
-    found = contamination(rows.withColumn("doc_id", F.struct(*PLACE)), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return rows.join(found.where("contaminated").select("doc_id.*"), PLACE, "left_anti").select(docs.columns)
+    found = contamination(rows.select(F.struct(*PLACE).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select("doc_id.*"), PLACE, "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials in the text replaced and ``n_chars`` counted anew."""
-    found = redact(find_secrets(docs, fit_token_model(labelled_tokens(docs))))
-    changed = F.size("secret_spans") > 0
-    return found.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    packed = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = redact(find_secrets(packed, fit_token_model(labelled_tokens(docs))))
+    n_chars = F.when(F.size("secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars.alias("n_chars")}
+    return found.select(*(new.get(name, F.col(f"row.`{name}`")) for name in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
