@@ -33,12 +33,12 @@ from fleetmart.llm.staging import stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules.
 
-    The verdicts are stored before they are used, because a filter on them would be
-    worked out again and again for each of its conditions.
+    The row number keeps the optimizer from moving the filter below the verdict, where it
+    would be worked out again for each of its conditions.
     """
-    row = F.struct(*docs.columns).alias("row")
-    judged = stage(quality_rules(docs.select("text", row)).select("row", "kept"), "quality-verdicts")
-    return judged.where("kept").select("row.*")
+    judged = quality_rules(docs.select("text", F.struct(*docs.columns).alias("row")))
+    once = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judged.select("row", once.alias("kept")).where("kept").select("row.*")
 
 
 PLACE = ["_file", "_index"]
