@@ -55,9 +55,13 @@ def sample_flights_per_aircraft(flights: DataFrame, fraction: float = 0.01, seed
     """Independent Bernoulli sample of each aircraft's flights at ``fraction``.
 
     Every row is kept with the same probability, so busy and quiet aircraft
-    are sampled at the same rate.  A hash of the seed and the row decides, so the
-    same seed gives the same rows however the files are split; exact copies of a
-    row are kept or left together.
+    are sampled at the same rate.  A hash of the seed, the row and its number among
+    equal rows decides, so the same seed gives the same rows however the files are
+    split, and exact copies of a row are kept independently.  Equal rows are counted,
+    not gathered, so many copies cost one row per task.
     """
-    share = F.pmod(F.xxhash64(F.lit(seed), *flights.columns), F.lit(1 << 40))
-    return flights.where(F.col("aircraftregistration").isNotNull() & (share < int(fraction * (1 << 40))))
+    columns = flights.columns
+    counted = flights.where(F.col("aircraftregistration").isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    share = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 40))
+    return numbered.where(share < int(fraction * (1 << 40))).select(*columns)

@@ -148,6 +148,12 @@ def test_sample_does_not_depend_on_file_splits(spark, sf0001):
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_copies_of_a_row_are_sampled_independently(spark, sf0001):
+    one = read_source(spark, sf0001, "flights").where("aircraftregistration IS NOT NULL").limit(1)
+    copies = one.crossJoin(spark.range(10_000)).drop("id")
+    assert 800 < approx.sample_flights_per_aircraft(copies, 0.1).count() < 1200
+
+
 def test_forecast_remembers_an_aircraft_idle_since_september(spark, sf0001):
     flights = read_source(spark, sf0001, "flights").where("aircraftregistration IS NOT NULL")
     early = flights.where("scheduleddeparture < TIMESTAMP_NTZ'2025-09-01'")
