@@ -26,6 +26,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None =
     return best.select(*[F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in df.columns])
 
 
+def keep_latest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per non-null ``key``, the last by ``order`` and then by the other columns.
+    Rows without a key all stay."""
+    tail = [c for c in df.columns if c != key and c not in order]
+    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*order, *tail)).alias("_best"))
+    latest = best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    return latest.union(df.where(F.col(key).isNull()))
+
+
 def surplus_rows(df: DataFrame, key: str) -> DataFrame:
     """One row: ``rows`` and ``surplus_rows`` = rows minus distinct keys (nulls are one key)."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))

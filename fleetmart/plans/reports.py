@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, day_of, micros_between, minutes_between, month_id
-from fleetmart.operators.dedup import surplus_rows
+from fleetmart.operators.dedup import keep_latest, surplus_rows
 from fleetmart.operators.quantiles import exact_median
 from fleetmart.operators.ranking import top_k_with_ties
 from fleetmart.plans.kpis import flight_measures
@@ -274,11 +274,12 @@ def reporter_workload_by_airport(logbook: DataFrame, personnel_lookup: DataFrame
 
     Reports are attributed to the reporters' home airports as in
     :func:`logbook_by_reporter_airport` (unknown airports left out);
-    departures are flown legs leaving that airport in the month.  One row
-    per airport and month with both reports and departures.
+    departures are flown legs leaving that airport in the month, corrected ones
+    once.  One row per airport and month with both reports and departures.
     """
     reports = logbook_by_reporter_airport(logbook, personnel_lookup).where(F.col("airport") != "UNK")
-    deps = flights.where(~_cancelled() & F.col("departureairport").isNotNull()).groupBy(
+    latest = keep_latest(flights, "flightid", ["actualarrival", "actualdeparture"])
+    deps = latest.where(~_cancelled() & F.col("departureairport").isNotNull()).groupBy(
         F.col("departureairport").alias("airport"), month_id("scheduleddeparture").alias("monthID")
     ).agg(F.count(F.lit(1)).alias("departures"))
     j = reports.join(deps, ["airport", "monthID"])

@@ -1,6 +1,12 @@
 -- Reactionary delays: delayed legs whose inbound leg arrived late or within the minimum turn.
-WITH legs AS (
-  SELECT DISTINCT * FROM flights WHERE aircraftregistration IS NOT NULL AND cancelled IS NOT TRUE
+WITH latest AS (
+  SELECT * FROM flights
+  QUALIFY flightid IS NULL OR ROW_NUMBER() OVER (
+    PARTITION BY flightid ORDER BY actualarrival DESC NULLS LAST, actualdeparture DESC NULLS LAST, aircraftregistration DESC NULLS LAST,
+    scheduleddeparture DESC, scheduledarrival DESC, departureairport DESC NULLS LAST, arrivalairport DESC NULLS LAST,
+    cancelled DESC NULLS LAST, delaycode DESC NULLS LAST) = 1
+), legs AS (
+  SELECT DISTINCT * FROM latest WHERE aircraftregistration IS NOT NULL AND cancelled IS NOT TRUE
 ), o AS (
   SELECT *, LAG(arrivalairport) OVER w AS prev_arr, LAG(actualarrival) OVER w AS prev_act, ROW_NUMBER() OVER w AS rn
   FROM legs

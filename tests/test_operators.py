@@ -151,3 +151,11 @@ def test_running_aggregates_in_one_scan_match_single_ones(spark):
         single = {r["i"]: r[name] for r in running_aggregate(df, ["k"], "o", value, how, name, strict=strict, bucket="b").collect()}
         idx = [s[2] for s in specs].index(name)
         assert all(fused[i][idx] == single[i] for i in single)
+
+
+def test_a_corrected_flight_counts_as_last_reported(spark):
+    from fleetmart.operators.dedup import keep_latest
+
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "w"), ("a", None, "z"), (None, 1, "x"), (None, 1, "x"), ("b", None, None)], "id string, at int, code string")
+    assert sorted(map(tuple, keep_latest(rows, "id", ["at"]).collect()), key=str) == sorted(
+        [("a", 2, "w"), ("b", None, None), (None, 1, "x"), (None, 1, "x")], key=str)
