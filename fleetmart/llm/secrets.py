@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.llm.scans import cut, let, pages_of, running
 from fleetmart.llm.text import text_of
 
 KINDS = ("assign", "access", "hex")
@@ -34,7 +35,11 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 SIZE = len(ALPHABET) + 1
 
-SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+#: Rank of tokens found by the model, after the three patterns.
+RANDOM = 4
+#: Beyond every position.
+FAR = 2**31 - 1
+HITS = "array<struct<start:int,rank:int,kind:string,end:int,hit:string>>"
 
 
 @dataclass(frozen=True)
@@ -46,9 +51,12 @@ class TokenModel:
     threshold: float = 0.5
 
 
-def _pair_index(token: Column, i: Column) -> Column:
-    place = lambda at: (F.position(F.substring(token, at, F.lit(1)), F.lit(ALPHABET)) + (SIZE - 1)) % SIZE
-    return place(i) * SIZE + place(i + 1)
+def _pairs(token: Column) -> Column:
+    """The place in ``ratios`` of each pair of neighbouring characters."""
+    letters = F.regexp_extract_all(token, F.lit("(?s)."), F.lit(0))
+    places = F.transform(letters, lambda c: (F.position(c, F.lit(ALPHABET)) + (SIZE - 1)) % SIZE)
+    return let(places, lambda p: F.zip_with(
+        F.slice(p, F.lit(1), F.size(p) - 1), F.slice(p, F.lit(2), F.size(p) - 1), lambda one, two: one * SIZE + two))
 
 
 def fit_token_model(samples: DataFrame, threshold: float = 0.5) -> TokenModel:
@@ -63,8 +71,7 @@ def fit_token_model(samples: DataFrame, threshold: float = 0.5) -> TokenModel:
     pairs = tokens.select(
         "is_secret",
         "count",
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1),
-                              lambda i: _pair_index(F.col("token"), i))).alias("pair"),
+        F.explode(_pairs(F.col("token"))).alias("pair"),
     )
     counts = {True: [0.0] * SIZE**2, False: [0.0] * SIZE**2}
     for row in pairs.groupBy("is_secret", "pair").agg(F.sum("count").alias("total")).collect():
@@ -84,35 +91,55 @@ def fit_token_model(samples: DataFrame, threshold: float = 0.5) -> TokenModel:
 
 
 def _matches(text: str, pattern: str, rank: int, kind: str) -> Column:
-    """Spans of all matches, from the lengths of matches and of what lies between."""
-    escaped = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE '{escaped}' THEN aggregate(
-            zip_with(split({text}, '{escaped}', -1), regexp_extract_all({text}, '{escaped}', 0),
-                     (gap, hit) -> struct(char_length(gap) AS gap, char_length(hit) AS hit)),
-            struct(0 AS at, CAST(array() AS {SPANS}) AS found),
-            (acc, x) -> IF(x.hit IS NULL, acc, struct(
-                acc.at + x.gap + x.hit AS at,
-                concat(acc.found, array(struct(acc.at + x.gap AS start, {rank} AS rank, '{kind}' AS kind,
-                                               acc.at + x.gap + x.hit AS end))) AS found)),
-            acc -> acc.found)
-        ELSE CAST(array() AS {SPANS}) END""")
+    """Spans of all matches with the matched text as ``hit``, from the lengths of
+    matches and of what lies between."""
+    text = F.col(text)
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("length"), hit.alias("hit")))
+    found = let(F.filter(parts, lambda part: part["hit"].isNotNull()), lambda parts: F.zip_with(
+        parts, running(F.transform(parts, lambda part: part["gap"] + part["length"]), F.lit(0), lambda a, b: a + b),
+        lambda part, at: F.struct(
+            (at + part["gap"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            (at + part["gap"] + part["length"]).alias("end"), part["hit"].alias("hit"))))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(HITS))
+
+
+def _spans(hits: Column) -> Column:
+    return F.transform(hits, lambda s: F.struct(*(s[name].alias(name) for name in ("start", "rank", "kind", "end"))))
 
 
 def base_spans(frame: DataFrame, text: str, target: str) -> DataFrame:
-    """``frame`` with the pattern spans of ``text`` as the array ``target``."""
-    assigned = F.filter(
-        _matches(text, ASSIGN, 1, KINDS[0]),
-        lambda s: F.length(F.regexp_extract(F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]), ASSIGN, 2))
-        >= MIN_ASSIGNED,
-    )
-    return frame.withColumn(target, F.concat(assigned, _matches(text, ACCESS, 2, KINDS[1]), _matches(text, HEX, 3, KINDS[2])))
+    """``frame`` with the pattern spans of ``text`` as the array ``target``, sorted by start."""
+    assigned = F.filter(_matches(text, ASSIGN, 1, KINDS[0]),
+                        lambda s: F.length(F.regexp_extract(s["hit"], ASSIGN, 2)) >= MIN_ASSIGNED)
+    found = F.concat(assigned, _matches(text, ACCESS, 2, KINDS[1]), _matches(text, HEX, 3, KINDS[2]))
+    return frame.withColumn(target, F.array_sort(_spans(found)))
 
 
 def _score(token: Column, ratios: Column) -> Column:
     """Mean log-likelihood ratio per character pair."""
-    steps = F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: F.get(ratios, _pair_index(token, i)))
-    return F.aggregate(steps, F.lit(0.0), lambda a, b: a + b) / (F.length(token) - 1)
+    return F.aggregate(_pairs(token), F.lit(0.0), lambda sum, pair: sum + F.get(ratios, pair)) / (F.length(token) - 1)
+
+
+def _untouched(tokens: Column, base: Column) -> Column:
+    """The ``tokens`` that no span of ``base`` overlaps.
+
+    In one list sorted by start, a token is free if the pattern spans before it end
+    by its start and those after it start from its end on.
+    """
+    is_token = lambda s: s["rank"] == RANDOM
+    marked = F.concat(F.transform(base, lambda s: s.withField("hit", F.lit(None).cast("string"))), tokens)
+
+    def free(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(is_token(s), 0).otherwise(s["end"]))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(is_token(s), FAR).otherwise(s["start"]))
+        bounds = F.arrays_zip(running(ends, F.lit(0), F.greatest).alias("before"),
+                              F.reverse(running(starts, F.lit(FAR), F.least)).alias("after"))
+        checked = F.zip_with(spans, bounds, lambda s, bound: F.when(
+            is_token(s) & (bound["before"] <= s["start"]) & (bound["after"] >= s["end"]), s))
+        return F.filter(checked, lambda s: s.isNotNull())
+
+    return let(F.array_sort(marked), free)
 
 
 def find_secrets(documents: DataFrame, model: TokenModel) -> DataFrame:
@@ -122,19 +149,15 @@ def find_secrets(documents: DataFrame, model: TokenModel) -> DataFrame:
     token that the model finds random and no pattern span touches.
     """
     frame = documents.drop("base_spans", "secret_spans").withColumn("_t", text_of("text"))
-    frame = base_spans(frame, "_t", "base_spans").withColumn("_long", _matches("_t", TOKEN, 4, "random"))
-    ratios = F.lit(list(model.ratios))
-    text, base = F.col("_t"), F.col("base_spans")
-    added = F.filter(
-        F.col("_long"),
-        lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        & (_score(F.substring(text, s["start"] + 1, s["end"] - s["start"]), ratios) > model.threshold),
-    )
-    frame = frame.withColumn("secret_spans", F.when(F.size("_long") > 0, F.concat("base_spans", added)).otherwise(base))
+    frame = base_spans(frame, "_t", "base_spans").withColumn("_long", _matches("_t", TOKEN, RANDOM, "random"))
+    # One literal, not thousands: building those takes longer than many a job.
+    ratios = F.split(F.lit(",".join(map(repr, model.ratios))), ",").cast("array<double>")
+    base = F.col("base_spans")
+    added = F.filter(_untouched(F.col("_long"), base), lambda s: _score(s["hit"], ratios) > model.threshold)
     return frame.select(
         *(c for c in documents.columns if c not in ("base_spans", "secret_spans")),
-        F.array_sort("base_spans").alias("base_spans"),
-        F.array_sort("secret_spans").alias("secret_spans"),
+        "base_spans",
+        F.when(F.size("_long") > 0, F.array_sort(F.concat(base, _spans(added)))).otherwise(base).alias("secret_spans"),
     )
 
 
@@ -170,11 +193,12 @@ def labelled_tokens(documents: DataFrame, max_documents: int = 10_000) -> DataFr
 def redact(documents: DataFrame, spans: str = "secret_spans", mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with every span of ``text`` replaced by ``mark``; overlapping
     spans are replaced as one.  Null texts stay null."""
-    rebuilt = F.expr(f"""
-        aggregate({spans}, struct('' AS done, 0 AS at),
-            (acc, s) -> CASE
-                WHEN s.start >= acc.at AND s.start + s.end > 0 THEN struct(
-                    concat(acc.done, substring(text, acc.at + 1, s.start - acc.at), '{mark}') AS done, s.end AS at)
-                ELSE struct(acc.done AS done, greatest(acc.at, s.end) AS at) END,
-            acc -> concat(acc.done, substring(text, acc.at + 1)))""")
-    return documents.withColumn("text", F.when(F.size(spans) > 0, rebuilt).otherwise(F.col("text")))
+    def rebuilt(source: Column) -> Column:
+        pages, found = source["pages"], source["spans"]
+        ends = F.transform(found, lambda s: s["end"])
+        kept = F.zip_with(found, running(ends, F.lit(0), F.greatest), lambda s, at: F.when(
+            s["start"] >= at, F.concat(cut(pages, at, s["start"]), F.lit(mark))))
+        return F.concat(F.array_join(kept, ""), cut(pages, F.array_max(ends), source["length"]))
+
+    source = F.struct(pages_of(F.col("text")).alias("pages"), F.array_sort(spans).alias("spans"), F.length("text").alias("length"))
+    return documents.withColumn("text", F.when(F.size(spans) > 0, let(source, rebuilt)).otherwise(F.col("text")))
