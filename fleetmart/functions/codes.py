@@ -49,3 +49,8 @@ def flight_id_date(flight_id: Column) -> Column:
         F.substring(prefix, 1, 2),
     )
     return F.when(prefix.rlike(r"\A[0-9]{6}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def plain_code(column: Column | str) -> Column:
+    """A registration or airport in upper case without surrounding spaces."""
+    return F.upper(F.trim(column))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetmart import schemas
 from fleetmart.operators.dedup import keep_first
 from fleetmart.plans import (
-    approx, conformed_load, etl, incremental_load, increments, kpis, maintenance, models, network, operations, reports, rules, warehouse,
+    approx, conformed_load, etl, incremental_load, increments, kpis, maintenance, models, network, operations, reliability, reports, rules, warehouse,
 )
 from fleetmart.plans.etl import RunLayout
 from fleetmart.session import new_run_folder
@@ -590,3 +590,21 @@ def open_defect_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_maintenance_load(spark: SparkSession, source_dir: str) -> DataFrame:
     events, flights = _src(spark, source_dir, "maintenanceevents", "flights")
     return maintenance.station_maintenance_load(events, flights)
+
+
+# ------------------------------------------------------------ reliability
+
+
+def cancellation_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    (flights,) = _src(spark, source_dir, "flights")
+    return reliability.cancellation_cascade(flights)
+
+
+def technical_delay_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    interruptions, events, flights = _src(spark, source_dir, "operationinterruption", "maintenanceevents", "flights")
+    return reliability.technical_delay_attribution(interruptions, events, flights)
+
+
+def fleet_reliability_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ["flights", "operationinterruption", "technicallogbookorders", "aircraft_lookup"]
+    return reliability.fleet_reliability_report(*_src(spark, source_dir, *names))

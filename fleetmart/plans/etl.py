@@ -28,7 +28,7 @@ from fleetmart import schemas
 from fleetmart.plans import rules, warehouse
 from fleetmart.plans.ledger import PHASES, PhaseLedger
 from fleetmart.sources.catalog import conform, folder_catalog, read_declared
-from fleetmart.sources.staging import Zone, read_stage, stage, write_rejects
+from fleetmart.sources.staging import Zone, read_stage, stage, stage_counted, write_rejects
 from fleetmart.sources.warehouse_target import ParquetTarget
 
 STAR_INPUTS = ["flights", "maintenanceevents", "technicallogbookorders", "aircraft_lookup", "personnel_lookup"]
@@ -96,6 +96,10 @@ def _counts(spark: SparkSession, zone: Zone, tables: list[str], label: str = "ro
     return out
 
 
+def _as_table(spark: SparkSession, rows: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(rows.items()), "table_name string, rows long")
+
+
 # ------------------------------------------------------------------ extract
 
 
@@ -110,10 +114,9 @@ def extract_sources(spark: SparkSession, sources, layout: RunLayout, names: list
     catalog = folder_catalog(sources) if isinstance(sources, str) else dict(sources)
     names = names or [n for n in schemas.SOURCES if n in catalog]
     started = layout.ledger.begin(spark, "extract")
-    for name in names:
-        stage(read_declared(spark, name, catalog[name]), layout.raw, name)
+    rows = {name: stage_counted(read_declared(spark, name, catalog[name]), layout.raw, name) for name in names}
     layout.ledger.complete(spark, started)
-    return _counts(spark, layout.raw, names)
+    return _as_table(spark, rows)
 
 
 def read_zone(spark: SparkSession, zone: Zone, names: list[str], suffix: str = "") -> dict[str, DataFrame]:
@@ -164,31 +167,37 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
 # ------------------------------------------------------------------ transform
 
 
-def stage_dimensions(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], names=None) -> dict[str, DataFrame]:
-    """Stage the requested dimensions (all four by default) and return them read back."""
+def stage_dimensions(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], names=None, rows: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Stage the requested dimensions (all four by default) and return them read back.
+    The rows of each are noted in ``rows``."""
+    rows = {} if rows is None else rows
     names = set(names or ["AircraftDimension", "PeopleDimension", "TemporalDimension", "Months"])
     flights, events, logbook = src["flights"], src["maintenanceevents"], src["technicallogbookorders"]
     out = layout.transformed
     if "AircraftDimension" in names:
-        stage(warehouse.aircraft_dimension(flights, logbook, src["aircraft_lookup"]), out, "AircraftDimension")
+        rows["AircraftDimension"] = stage_counted(warehouse.aircraft_dimension(flights, logbook, src["aircraft_lookup"]), out, "AircraftDimension")
     if "PeopleDimension" in names:
-        stage(warehouse.people_dimension(logbook, src["personnel_lookup"]), out, "PeopleDimension")
+        rows["PeopleDimension"] = stage_counted(warehouse.people_dimension(logbook, src["personnel_lookup"]), out, "PeopleDimension")
     if names & {"TemporalDimension", "Months"}:
-        stage(warehouse.temporal_dimension(flights, events, logbook), out, "TemporalDimension")
+        rows["TemporalDimension"] = stage_counted(warehouse.temporal_dimension(flights, events, logbook), out, "TemporalDimension")
     if "Months" in names:
-        stage(warehouse.months_dimension(read_stage(spark, out, "TemporalDimension")), out, "Months")
+        rows["Months"] = stage_counted(warehouse.months_dimension(read_stage(spark, out, "TemporalDimension")), out, "Months")
     present = [n for n in ["AircraftDimension", "PeopleDimension", "TemporalDimension", "Months"]
                if n in names or (n == "TemporalDimension" and "Months" in names)]
     return {n: read_stage(spark, out, n) for n in present}
 
 
-def stage_utilization(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+def stage_utilization(
+    spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], dims: dict[str, DataFrame], rows: dict[str, int] | None = None
+) -> DataFrame:
     """Stage AircraftUtilization, its key rejects (CSV per failed column) and
     its overflow counts; returns the key-checked rows before rounding."""
     checked = warehouse.utilization_checked(
         src["flights"], src["maintenanceevents"], dims["AircraftDimension"], dims["TemporalDimension"]
     ).persist()
-    stage(warehouse.aircraft_utilization_fact(checked), layout.transformed, "AircraftUtilization")
+    written = stage_counted(warehouse.aircraft_utilization_fact(checked), layout.transformed, "AircraftUtilization")
+    if rows is not None:
+        rows["AircraftUtilization"] = written
     rejects = warehouse.utilization_rejects(checked)
     stage(rejects, layout.reports, "utilization_fk_rejects")
     staged_rejects = read_stage(spark, layout.reports, "utilization_fk_rejects")
@@ -197,12 +206,16 @@ def stage_utilization(spark: SparkSession, layout: RunLayout, src: dict[str, Dat
     return checked
 
 
-def stage_logbook(spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+def stage_logbook(
+    spark: SparkSession, layout: RunLayout, src: dict[str, DataFrame], dims: dict[str, DataFrame], rows: dict[str, int] | None = None
+) -> DataFrame:
     """Stage LogBookReporting and its key rejects; returns the checked rows."""
     checked = warehouse.logbook_checked(
         src["technicallogbookorders"], dims["AircraftDimension"], dims["Months"], dims["PeopleDimension"]
     ).persist()
-    stage(warehouse.logbook_reporting_fact(checked), layout.transformed, "LogBookReporting")
+    written = stage_counted(warehouse.logbook_reporting_fact(checked), layout.transformed, "LogBookReporting")
+    if rows is not None:
+        rows["LogBookReporting"] = written
     stage(warehouse.logbook_rejects(checked), layout.reports, "logbook_fk_rejects")
     staged_rejects = read_stage(spark, layout.reports, "logbook_fk_rejects")
     for column in ("aircraftID", "monthID", "personID"):
@@ -225,9 +238,10 @@ def build_star_schema(spark: SparkSession, layout: RunLayout, source_zone: Zone
     """
     src = {name: read_stage(spark, source_zone or layout.raw, name) for name in STAR_INPUTS}
     started = layout.ledger.begin(spark, "transform", "validate" if source_zone == layout.clean else "extract")
-    dims = stage_dimensions(spark, layout, src)
-    u_checked = stage_utilization(spark, layout, src, dims)
-    l_checked = stage_logbook(spark, layout, src, dims)
+    rows: dict[str, int] = {}
+    dims = stage_dimensions(spark, layout, src, rows=rows)
+    u_checked = stage_utilization(spark, layout, src, dims, rows)
+    l_checked = stage_logbook(spark, layout, src, dims, rows)
     stage_overflow(layout, u_checked, l_checked)
     u_checked.unpersist()
     l_checked.unpersist()
@@ -235,7 +249,7 @@ def build_star_schema(spark: SparkSession, layout: RunLayout, source_zone: Zone
     stage(warehouse.aircraft_lookup_misses(flights, logbook, src["aircraft_lookup"]), layout.reports, "aircraft_lookup_misses")
     stage(warehouse.personnel_lookup_misses(logbook, src["personnel_lookup"]), layout.reports, "personnel_lookup_misses")
     layout.ledger.complete(spark, started)
-    return _counts(spark, layout.transformed, schemas.LOAD_ORDER)
+    return _as_table(spark, {table: rows[table] for table in schemas.LOAD_ORDER})
 
 
 def staged_star(spark: SparkSession, layout: RunLayout) -> dict[str, DataFrame]:
@@ -316,13 +330,15 @@ def run_etl(
         extract_sources(spark, sources, layout)
     if validate_sources and runs("validate"):
         validate(spark, layout)
+    rows = None
     if runs("transform"):
-        build_star_schema(spark, layout, layout.clean if validate_sources else layout.raw)
+        rows = build_star_schema(spark, layout, layout.clean if validate_sources else layout.raw)
     clean_audit = False
     if runs("load"):
         report = audit(spark, layout)
         clean_audit = (report.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0] or 0) == 0
         if clean_audit:
             refresh_warehouse(spark, layout, target)
-    rows = _counts(spark, layout.transformed, schemas.LOAD_ORDER)
+    if rows is None:
+        rows = _counts(spark, layout.transformed, schemas.LOAD_ORDER)
     return rows.withColumn("loaded", F.lit(bool(clean_audit)))

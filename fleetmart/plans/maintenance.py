@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmart.functions.codes import plain_code
 from fleetmart.functions.time import plus_seconds
 from fleetmart.operators.intervals import covered_micros_by_day
 
@@ -47,15 +48,11 @@ def _week(moment: Column | str) -> Column:
     return F.date_trunc("week", moment).cast("date")
 
 
-def _clean(column: str) -> Column:
-    return F.upper(F.trim(column))
-
-
 def based_aircraft(flights: DataFrame, last_week: Column) -> DataFrame:
     """``airport``, ``week_start`` and ``based_aircraft``: aircraft whose last arrival before
     the week's end was there, for every week from an aircraft's first arrival to ``last_week``."""
     arrivals = flights.where(~F.coalesce("cancelled", F.lit(False))).select(
-        _clean("aircraftregistration").alias("aircraft"), _clean("arrivalairport").alias("airport"), "scheduledarrival",
+        plain_code("aircraftregistration").alias("aircraft"), plain_code("arrivalairport").alias("airport"), "scheduledarrival",
     ).dropna()
     # The latest arrival of each week, the smallest airport among equal times.
     latest = F.max(F.struct("scheduledarrival")).alias("latest")
@@ -76,7 +73,7 @@ def station_maintenance_load(events: DataFrame, flights: DataFrame) -> DataFrame
     repeated events count once.  Overlapping events of an aircraft at one airport
     count their minutes once, in the week in which they fall.
     """
-    held = events.withColumns({"airport": _clean("airport"), "aircraftregistration": _clean("aircraftregistration")})
+    held = events.withColumns({"airport": plain_code("airport"), "aircraftregistration": plain_code("aircraftregistration")})
     held = held.dropna(subset=["airport", "aircraftregistration"]).distinct()
     started = held.groupBy("airport", _week("starttime").alias("week_start")).agg(F.count(F.lit(1)).alias("events"))
     down = held.where("duration > 0").withColumn("end", plus_seconds("starttime", "duration"))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -30,6 +31,13 @@ def stage(df: DataFrame, zone: Zone, table: str) -> str:
     return path
 
 
+def stage_counted(df: DataFrame, zone: Zone, table: str) -> int:
+    """Like :func:`stage`; returns the rows, counted while they are written."""
+    seen = Observation()
+    stage(df.observe(seen, F.count(F.lit(1)).alias("rows")), zone, table)
+    return seen.get.get("rows", 0)
+
+
 def read_stage(
     spark: SparkSession, zone: Zone, table: str, schema: StructType | None = None, declared: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.utils import AnalysisException
 from fleetmart import schemas
 from fleetmart.plans import etl
 from fleetmart.sources.external import extract_csv
-from fleetmart.sources.staging import Zone, read_stage
+from fleetmart.sources.staging import Zone, read_stage, stage_counted
 from fleetmart.sources.tables import read_source
 
 
@@ -66,3 +66,9 @@ def test_extract_from_a_mixed_catalog(spark, sf0001, scratch):
     assert staged.schema == schemas.AIRCRAFT_LOOKUP
     assert sorted(r["aircraft_model"] for r in staged.collect()) == ["737", "A350 XWB", "NA"]
     assert read_stage(spark, layout.raw, "flights").count() == read_source(spark, sf0001, "flights").count()
+
+
+def test_rows_are_counted_while_they_are_written(spark, scratch):
+    zone = Zone(scratch)
+    for name, rows in {"some": spark.range(1000).repartition(7), "none": spark.range(0), "left_out": spark.range(9).where("id > 9")}.items():
+        assert stage_counted(rows, zone, name) == spark.read.parquet(zone.path(name)).count()
