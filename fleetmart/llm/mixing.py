@@ -26,7 +26,8 @@ MAX_SOURCES = 1_000_000
 
 
 def tempered(shares: list[float], exponent: float) -> list[float]:
-    raised = [share**exponent if share > 0 else 0.0 for share in shares]
+    largest = max(shares)
+    raised = [(share / largest) ** exponent if share > 0 else 0.0 for share in shares]
     return [value / sum(raised) for value in raised]
 
 
@@ -41,13 +42,24 @@ def entropy(weights: list[float]) -> float:
 
 
 def find_exponent(shares: list[float], max_repeats: float | None = None, target_entropy: float | None = None) -> float:
-    """Smallest exponent in 0..1 that repeats no source more than ``max_repeats``,
-    or the one whose weights have ``target_entropy``; both fall as it grows."""
+    """Smallest exponent in 0..1 that repeats no source more than ``max_repeats``, or the
+    one whose weights have ``target_entropy``; both fall as it grows.
+
+    An entropy below that of the shares themselves takes an exponent above 1.  One that no
+    exponent reaches raises ``ValueError``.
+    """
+    if (max_repeats is None) == (target_entropy is None):
+        raise ValueError("give either max_repeats or target_entropy")
+    low, high = 0.0, 1.0
     if max_repeats is not None:
         too_flat = lambda exponent: repeats(shares, exponent) > max_repeats
     else:
         too_flat = lambda exponent: entropy(tempered(shares, exponent)) > target_entropy
-    low, high = 0.0, 1.0
+        most, least = entropy(tempered(shares, 0.0)), math.log(shares.count(max(shares)))
+        if not least - 1e-9 <= target_entropy <= most + 1e-9:
+            raise ValueError(f"the entropy of these sources can be {least:.4f} to {most:.4f}, not {target_entropy}")
+        while too_flat(high) and high < 2.0**60:
+            high *= 2
     if not too_flat(low):
         return low
     for _ in range(60):
@@ -56,10 +68,12 @@ def find_exponent(shares: list[float], max_repeats: float | None = None, target_
     return high
 
 
-def mix_sources(documents: DataFrame, max_repeats: float | None = 2.0, target_entropy: float | None = None,
+def mix_sources(documents: DataFrame, max_repeats: float | None = None, target_entropy: float | None = None,
                 budget: int | None = None, blocks: int = 256, seed: int = 0) -> DataFrame:
     """``documents`` once per use, with ``epoch`` (from 0), ``block`` and ``place``.
 
+    Weights follow ``max_repeats`` or ``target_entropy``, see :func:`find_exponent`; without
+    either, no source is repeated more than twice.
     ``budget`` is the mix's number of tokens; by default it is the smallest one
     that uses every document at least once.  Reading the rows by ``block``, and by
     ``place`` inside it, gives every stretch of the mix the same weights.  A
@@ -68,6 +82,8 @@ def mix_sources(documents: DataFrame, max_repeats: float | None = 2.0, target_en
     """
     if blocks & (blocks - 1):
         raise ValueError("blocks must be a power of two")
+    if max_repeats is None and target_entropy is None:
+        max_repeats = 2.0
     tokens = F.size(words(text_of("text"))).cast("long")
     part = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(blocks)).cast("int")
     source = F.coalesce(F.col("source"), F.lit(""))
@@ -91,7 +107,6 @@ def mix_sources(documents: DataFrame, max_repeats: float | None = 2.0, target_en
     # The last, partial epoch takes blocks in its own order while the budget lasts.
     last = F.floor(F.col("_epochs") + 1e-9)
 
-
     def turn(epoch: Column) -> Column:
         """When the epoch visits a block: an odd multiple plus a shift permutes 0..blocks-1."""
         key = F.pmod(F.xxhash64(F.lit(seed), epoch, "_source"), F.lit(blocks * blocks))
