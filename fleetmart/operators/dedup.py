@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,25 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None =
     return best.select(*[F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in df.columns])
 
 
+#: Rows without a key are ordered in so many groups.
+UNKEYED_GROUPS = 64
+
+
+def flag_first(df: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows of ``df`` with ``name``: whether :func:`keep_first` keeps this row of its ``key``.
+
+    Whole rows are shuffled once.  Rows without a key may be a large share of a table, so
+    they are ordered in several groups, and only the one that sorts first of all is kept.
+    """
+    row = F.struct(*df.columns)
+    least = df.where(F.col(key).isNull()).agg(F.min(row).alias("_least"))
+    group = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(UNKEYED_GROUPS)))
+    ordered = Window.partitionBy(key, group).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
+    placed = df.withColumn("_place", F.row_number().over(ordered)).crossJoin(least)
+    first = (F.col("_place") == 1) & (F.col(key).isNotNull() | (row == F.col("_least")))
+    return placed.select(*df.columns, first.alias(name))
+
+
 def keep_latest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per non-null ``key``, the last by ``order`` and then by the other columns.
     Rows without a key all stay."""

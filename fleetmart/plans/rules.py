@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.codes import FLIGHT_ID_PATTERN, MEL_CATEGORIES, REPORTER_CLASSES, flight_id_date, flight_id_part
 from fleetmart.functions.time import epoch_micros
-from fleetmart.operators.dedup import keep_first
+from fleetmart.operators.dedup import flag_first
 from fleetmart.operators.sequence import bucket_of, previous_row
 
 HOUR = 3600
@@ -271,9 +271,7 @@ def first_failing(df: DataFrame, rule_ids: list[str]) -> Column:
 
 def _unique_tagged(df: DataFrame, key: str, rule: str) -> DataFrame:
     """``df`` with ``rule`` set on every row but the first per key."""
-    survivors = keep_first(df, [key])
-    surplus = df.exceptAll(survivors).withColumn("rule", F.lit(rule))
-    return survivors.withColumn("rule", F.lit(None).cast("string")).unionByName(surplus)
+    return flag_first(df, key, "_first").select(*df.columns, F.when(~F.col("_first"), F.lit(rule)).alias("rule"))
 
 
 def _then(tagged: DataFrame, rule_col: Column) -> DataFrame:

@@ -10,10 +10,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from fleetmart.operators.dedup import keep_first, surplus_rows
+from fleetmart.operators.dedup import flag_first, keep_first, surplus_rows
 from fleetmart.operators.intervals import covered_minutes_by_day, merge_intervals, overlapping_pairs
 from fleetmart.operators.ranking import top_k_with_ties
 from fleetmart.operators.sequence import bucket_of, previous_row, running_aggregate
+from fleetmart.plans import rules
 
 T0 = datetime(2025, 1, 1)
 
@@ -118,6 +119,22 @@ def test_keep_first_and_surplus(spark):
     assert (s["rows"], s["surplus_rows"]) == (7, 4)
 
 
+def test_flag_first_marks_the_kept_row(spark):
+    rows = [("x", 2, None), ("x", 1, "b"), ("x", 1, None), (None, 5, "a"), (None, 4, "z"), (None, 4, "z"), (None, 4, None), ("y", 1, "a"), ("y", 1, "a")]
+    df = spark.createDataFrame(rows, "k string, a int, b string")
+    flagged = flag_first(df, "k", "first")
+    key = lambda row: str(tuple(row))
+    assert sorted(map(key, flagged.drop("first").collect())) == sorted(map(key, df.collect()))
+    assert sorted(map(key, flagged.where("first").drop("first").collect())) == sorted(map(key, keep_first(df, ["k"]).collect()))
+
+
+def test_repeated_keys_are_tagged_with_one_shuffle_of_the_rows(spark):
+    df = spark.createDataFrame([("x", 2), ("x", 1), (None, 5)], "workpackageid string, a int")
+    tagged = rules.validate_all({"workpackages": df, **{t: df.limit(0) for t in set(rules.RULE_TABLE.values()) - {"workpackages"}}}).tagged["workpackages"]
+    assert tagged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["a"], r["rule"]) for r in tagged.collect()} == {(2, "BR1"), (1, None), (5, None)}
+
+
 def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame([("m", "a", 5), ("m", "b", 5), ("m", "c", 4), ("m", "d", 1)], "g string, e string, v long")
     got = sorted((r["e"], r["rank"]) for r in top_k_with_ties(df, ["g"], "v", 2).collect())
