@@ -1,15 +1,17 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-Words fall into classes by hash.  The chance of a word is the chance of its class
-given the words before it, times its own share of the class:
+Words form a tree of classes of about equal weight, sixteen to a node, which ends at
+single words.  Words too rare for a leaf of their own share some leaves by hash.  The
+chance of a word is the product of the choices on the way to its leaf:
 
-* the class follows a softmax over hashed features: the word before, the two
-  words before, and the word before last alone (a skip feature);
-* the share comes from the counts of all words of all training texts.
+* each choice follows a softmax over hashed features of the node: the word before, the
+  two words before, and the word before last alone (a skip feature);
+* a rare word also takes its own share of the leaf, from the counts of all words.
 
-Every task runs gradient updates over its own texts and the weights are averaged
-by the number of tokens.  Scoring looks up frequent words in a list of bounded
-size and joins the counts of all others.
+Training goes in rounds over separate parts of the texts.  Every task runs gradient
+updates over its own texts, from the weights of the round before, and the results are
+averaged, each weight by how often a task used it.  Scoring looks up frequent words in
+a list of bounded size and joins the counts of all others.
 
 Defined results: a null text is empty and consists of its end mark; equal texts get
 equal scores; without training texts every word is unknown; an empty table gives
@@ -30,12 +32,16 @@ from fleetmart.llm.arrays import mix, text_slices
 from fleetmart.llm.staging import stage
 
 CLASSES = 16
-FEATURES = 1 << 14
+FEATURES = 1 << 16
+LEVELS = 5  # CLASSES ** LEVELS exceeds FREQUENT, so every leaf has its own place
+ROUNDS = 3
 #: Words with a larger share of the tokens than one in so many are sent to every task.
 FREQUENT = 1 << 17
 END = np.uint64(0x5DEECE66D)
 STEP_TOKENS = 1 << 15
 SMOOTH = 0.1
+#: Step of an update, and uses of a weight that its start counts for.
+RATE, PRIOR = 4.0, 8.0
 #: Weights travel in blocks, and partial sums meet in this many groups first.
 BLOCKS, GROUPS = 16, 64
 
@@ -61,16 +67,73 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 
 def _features(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Three feature numbers for each token, from the words before it in its text."""
+    """Three feature codes for each token, from the words before it in its text."""
     one, two = np.zeros_like(words), np.zeros_like(words)
     one[1:] = np.where(texts[1:] == texts[:-1], words[:-1], 0)
     two[2:] = np.where(texts[2:] == texts[:-2], words[:-2], 0)
-    codes = mix(np.stack([one + np.uint64(1), one * np.uint64(3) + two * np.uint64(5) + np.uint64(2), two + np.uint64(3)]))
-    return (codes % np.uint64(FEATURES)).astype(np.int32)
+    return mix(np.stack([one + np.uint64(1), one * np.uint64(3) + two * np.uint64(5) + np.uint64(2), two + np.uint64(3)]))
+
+
+@dataclass(frozen=True)
+class WordTree:
+    """``words``: sorted hashes of the words with a leaf of their own; the leaves of all others follow.
+    Per leaf: ``depth``, and on each level the ``node`` and the ``choice`` made there.
+    ``bias``: log share of each choice at each node; ``rare``: log10 weight of each shared leaf."""
+
+    words: np.ndarray
+    depth: np.ndarray
+    node: np.ndarray
+    choice: np.ndarray
+    bias: np.ndarray
+    rare: np.ndarray
+
+    def leaves(self, words: np.ndarray) -> np.ndarray:
+        shared = len(self.words) + (words % np.uint64(CLASSES)).astype(np.int64)
+        if not len(self.words):
+            return shared
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, place, shared)
+
+    def choices(self, leaves: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """``(token, node, choice, features)`` of every choice on the way to ``leaves``, some at a time."""
+        for at in range(0, len(leaves), STEP_TOKENS // 2):
+            part = leaves[at: at + STEP_TOKENS // 2]
+            depth = self.depth[part]
+            token = np.repeat(np.arange(len(part)), depth)
+            level = np.arange(len(token)) - np.repeat(np.cumsum(depth) - depth, depth)
+            node = self.node[part[token], level]
+            code = codes[:, at + token] + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            yield at + token, node, self.choice[part[token], level], (code >> np.uint64(48)).astype(np.int32)
+
+
+def word_tree(counts: WordCounts) -> WordTree:
+    """Leaves in order of their weight, placed on a line by the weight before them; the digits
+    of a place are the choices that lead there."""
+    group = (counts.frequent % np.uint64(CLASSES)).astype(np.int64)
+    tokens = counts.class_tokens - np.bincount(group, counts.frequent_n, CLASSES)
+    rare = tokens + SMOOTH * (counts.class_words - np.bincount(group, minlength=CLASSES) + 1)
+    weight = np.concatenate([counts.frequent_n, np.maximum(rare, max(counts.tokens / FREQUENT, 1))])
+    order = np.argsort(-weight, kind="stable")
+    place = np.empty(len(weight), np.int64)
+    place[order] = (np.cumsum(weight[order]) - weight[order]) / weight.sum() * CLASSES**LEVELS
+    depth, node, choice = np.ones(len(weight), np.int64), np.zeros((len(weight), LEVELS), np.int32), np.zeros((len(weight), LEVELS), np.int8)
+    biases, nodes = [], 0
+    inside = np.ones(len(weight), bool)  # leaves that the levels so far do not tell apart
+    for level in range(LEVELS):
+        prefix, digit = np.divmod(place[inside] // CLASSES ** (LEVELS - 1 - level), CLASSES)
+        _, own = np.unique(prefix, return_inverse=True)
+        share = np.bincount(own * CLASSES + digit, weight[inside], (own.max(initial=-1) + 1) * CLASSES).reshape(-1, CLASSES)
+        with np.errstate(divide="ignore"):
+            biases.append(np.log(share / share.sum(axis=1, keepdims=True)))
+        node[inside, level], choice[inside, level], depth[inside] = nodes + own, digit, level + 1
+        nodes += len(share)
+        _, cell, size = np.unique(prefix * CLASSES + digit, return_inverse=True, return_counts=True)
+        inside[inside] = size[cell] > 1
+    return WordTree(counts.frequent, depth, node, choice, np.concatenate(biases).astype(np.float32), np.log10(rare))
 
 
 def _class_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log chance of every class for each token."""
+    """Log chance of every class for each choice."""
     logits = weights[features[0]]
     logits += weights[features[1]]
     logits += weights[features[2]]
@@ -99,52 +162,62 @@ def count_words(texts: DataFrame) -> WordCounts:
     return WordCounts(table, int(tokens.sum()), int(words.sum()), tokens, words, keys[order], often.column("n").to_numpy()[order])
 
 
-def _class_bias(counts: WordCounts) -> np.ndarray:
-    return np.log((counts.class_tokens + 1) / (counts.class_tokens.sum() + CLASSES)).astype(np.float32)
+def _learn(weights: np.ndarray, uses: np.ndarray, tree: WordTree, words: np.ndarray, texts: np.ndarray) -> None:
+    """Update ``weights`` and how often each row was used with the tokens of some texts."""
+    for _, node, choice, features in tree.choices(tree.leaves(words), _features(words, texts)):
+        miss = -np.exp(_class_odds(weights, tree.bias[node], features))
+        miss[np.arange(len(miss)), choice] += 1
+        for kind in features:
+            order = np.argsort(kind.astype(np.uint16), kind="stable")
+            first = np.flatnonzero(np.diff(kind[order], prepend=-1))
+            which = kind[order[first]]
+            uses[which] += np.diff(first, append=len(kind))
+            weights[which] += RATE * np.add.reduceat(miss[order], first, axis=0) / (uses[which] + PRIOR)[:, None]
+
+
+def train_weights(texts: DataFrame, counts: WordCounts) -> np.ndarray:
+    """Gradient updates over all ``texts`` in :data:`ROUNDS` parts; each part starts from the
+    average that the one before left."""
+    tree = word_tree(counts)
+    weights, uses = np.zeros((FEATURES, CLASSES), np.float32), np.zeros(FEATURES, np.float32)
+    part = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
+    for turn in range(ROUNDS):
+        weights, uses = _train_round(texts.where(part == turn), tree, weights, uses)
+    return weights
 
 
-def train_weights(texts: DataFrame, counts: WordCounts, rate: float = 0.05) -> np.ndarray:
-    """One pass of gradient updates over all ``texts``; returns the averaged weights."""
-    bias = _class_bias(counts)
+def _train_round(texts: DataFrame, tree: WordTree, weights: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shared = texts.sparkSession.sparkContext.broadcast((tree, weights, uses))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((FEATURES, CLASSES), np.float32)
-        speed = np.full(FEATURES, 1.0, np.float32)
-        seen = 0
+        tree, weights, before = shared.value
+        weights, uses, seen = weights.copy(), before.copy(), 0
         for batch in batches:
             for _, _, words, texts in _tokens(batch.column(0)):
-                features = _features(words, texts)
-                target = (words % np.uint64(CLASSES)).astype(np.int64)
-                for at in range(0, len(words), STEP_TOKENS):
-                    part = features[:, at: at + STEP_TOKENS]
-                    miss = -np.exp(_class_odds(weights, bias, part))
-                    miss[np.arange(len(miss)), target[at: at + STEP_TOKENS]] += 1
-                    for kind in part:
-                        order = np.argsort(kind, kind="stable")
-                        first = np.flatnonzero(np.diff(kind[order], prepend=-1))
-                        which = kind[order[first]]
-                        speed[which] += np.diff(first, append=len(kind))
-                        weights[which] += rate * np.add.reduceat(miss[order], first, axis=0) / np.sqrt(speed[which])[:, None]
+                _learn(weights, uses, tree, words, texts)
                 seen += len(words)
         if seen:
-            blocks = (weights * np.float32(seen)).reshape(BLOCKS, -1)
+            new = (uses - before)[:, None]
+            blocks = np.concatenate([weights * new, new], axis=1).reshape(BLOCKS, -1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(BLOCKS), pa.int32()), pa.array([seen % GROUPS] * BLOCKS, pa.int32()),
-                 pa.array([seen] * BLOCKS, pa.int64()), pa.array([b.tobytes() for b in blocks], pa.binary())],
-                ["block", "part", "seen", "weights"])
+                 pa.array([1] * BLOCKS, pa.int64()), pa.array([b.tobytes() for b in blocks], pa.binary())],
+                ["block", "part", "tasks", "weights"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.float32) for x in table.column("weights").to_pylist())
+        total = sum(np.frombuffer(x.as_py(), np.float32) for x in table.column("weights"))
         return pa.table({"block": table.column("block")[:1], "part": pa.array([0], pa.int32()),
-                         "seen": [sum(table.column("seen").to_pylist())], "weights": pa.array([total.tobytes()], pa.binary())})
+                         "tasks": [sum(table.column("tasks").to_pylist())], "weights": pa.array([total.tobytes()], pa.binary())})
 
-    schema = "block int, part int, seen long, weights binary"
+    schema = "block int, part int, tasks long, weights binary"
     sums = texts.select("text").mapInArrow(train, schema)
     sums = sums.groupBy("block", "part").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
-    rows = sorted(sums.collect(), key=lambda row: row["block"])  # BLOCKS rows, one megabyte together
+    rows = sorted(sums.collect(), key=lambda row: row["block"])  # BLOCKS rows, a few megabytes together
     if not rows:
-        return np.zeros((FEATURES, CLASSES), np.float32)
-    return np.concatenate([np.frombuffer(r["weights"], np.float32) / r["seen"] for r in rows]).reshape(FEATURES, CLASSES)
+        return weights, uses
+    total = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows]).reshape(FEATURES, CLASSES + 1)
+    used = total[:, CLASSES:]
+    return np.where(used > 0, total[:, :CLASSES] / np.maximum(used, 1), weights), uses + used[:, 0] / rows[0]["tasks"]
 
 
 def score_texts(documents: DataFrame, counts: WordCounts, weights: np.ndarray) -> DataFrame:
@@ -153,13 +226,10 @@ def score_texts(documents: DataFrame, counts: WordCounts, weights: np.ndarray) -
     ``score`` (log10 chance by the model)."""
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     carried = [c for c in documents.columns if c not in ("text", *added)]
-    bias = _class_bias(counts)
-    share = np.log10(counts.class_tokens + SMOOTH * (counts.class_words + 1))
-    frequent, frequent_log = counts.frequent, np.log10(counts.frequent_n + SMOOTH)
-    shared = documents.sparkSession.sparkContext.broadcast((weights, bias, share, frequent, frequent_log))
+    shared = documents.sparkSession.sparkContext.broadcast((weights, word_tree(counts), np.log10(counts.frequent_n + SMOOTH)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias, share, frequent, frequent_log = shared.value
+        weights, tree, frequent_log = shared.value
         for batch in batches:
             size = len(batch)
             tokens, known = np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -167,18 +237,18 @@ def score_texts(documents: DataFrame, counts: WordCounts, weights: np.ndarray) -
             rare, held = [], np.zeros(size, np.int64)
             for start, stop, words, texts in _tokens(batch.column("text")):
                 n, rows = stop - start, slice(start, stop)
-                target = (words % np.uint64(CLASSES)).astype(np.int64)
-                features = _features(words, texts)
-                odds = np.concatenate([
-                    _class_odds(weights, bias, features[:, at: at + STEP_TOKENS])[
-                        np.arange(min(STEP_TOKENS, len(words) - at)), target[at: at + STEP_TOKENS]]
-                    for at in range(0, len(words), STEP_TOKENS)])
-                place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-                hit = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
+                leaves = tree.leaves(words)
+                odds = np.zeros(len(words))
+                for token, node, choice, features in tree.choices(leaves, _features(words, texts)):
+                    chosen = _class_odds(weights, tree.bias[node], features)[np.arange(len(token)), choice]
+                    odds[token[0]: token[-1] + 1] = np.bincount(token - token[0], chosen)
+                odds /= np.log(10)
+                hit = leaves < len(tree.words)
+                odds[~hit] -= tree.rare[leaves[~hit] - len(tree.words)]
                 tokens[rows] = np.bincount(texts, minlength=n)
                 known[rows] = np.bincount(texts[hit], minlength=n)
-                common[rows] = np.bincount(texts[hit], frequent_log[place[hit]], n)
-                context[rows] = np.bincount(texts, odds / np.log(10) - share[target], n)
+                common[rows] = np.bincount(texts[hit], frequent_log[leaves[hit]], n)
+                context[rows] = np.bincount(texts, odds, n)
                 rare.append(words[~hit].view(np.int64))
                 held[rows] = np.bincount(texts[~hit], minlength=n)
             offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
@@ -196,13 +266,13 @@ def score_texts(documents: DataFrame, counts: WordCounts, weights: np.ndarray) -
     rare = scored.select("_row", F.explode("_rare").alias("word")).join(counts.table, "word", "left")
     rare = rare.groupBy("_row").agg(
         F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("_seldom"))
-    words = F.col("_common") + F.coalesce("_seldom", F.lit(0.0))
+    seldom = F.coalesce("_seldom", F.lit(0.0))
     total = float(np.log10(counts.tokens + SMOOTH * (counts.words + 1)))
     return scored.drop("_rare").join(rare, "_row", "left").select(
         *carried,
         F.col("_tokens").alias("n_tokens"),
         (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (words - F.col("_tokens") * total).alias("base_score"),
-        (words + F.col("_context")).alias("score"),
+        (F.col("_common") + seldom - F.col("_tokens") * total).alias("base_score"),
+        (seldom + F.col("_context")).alias("score"),
     )
