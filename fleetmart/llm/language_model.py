@@ -40,6 +40,9 @@ FREQUENT = 1 << 17
 END = np.uint64(0x5DEECE66D)
 STEP_TOKENS = 1 << 15
 SMOOTH = 0.1
+LARGEST = np.float32(60)  # keeps the exponential of a sum of weights in range
+#: A task trains on about so many tokens or more, as each sends all weights.
+TASK_TOKENS = 1 << 21
 #: Step of an update, and uses of a weight that its start counts for.
 RATE, PRIOR = 4.0, 8.0
 #: Weights travel in blocks, and partial sums meet in this many groups first.
@@ -132,15 +135,15 @@ def word_tree(counts: WordCounts) -> WordTree:
     return WordTree(counts.frequent, depth, node, choice, np.concatenate(biases).astype(np.float32), np.log10(rare))
 
 
-def _class_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log chance of every class for each choice."""
+def _class_weights(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unscaled weight of every class for each choice, and their sums."""
     logits = weights[features[0]]
     logits += weights[features[1]]
     logits += weights[features[2]]
     logits += bias
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+    np.minimum(logits, LARGEST, out=logits)
+    np.exp(logits, out=logits)
+    return logits, logits @ np.ones(CLASSES, np.float32)
 
 
 def count_words(texts: DataFrame) -> WordCounts:
@@ -165,14 +168,17 @@ def count_words(texts: DataFrame) -> WordCounts:
 def _learn(weights: np.ndarray, uses: np.ndarray, tree: WordTree, words: np.ndarray, texts: np.ndarray) -> None:
     """Update ``weights`` and how often each row was used with the tokens of some texts."""
     for _, node, choice, features in tree.choices(tree.leaves(words), _features(words, texts)):
-        miss = -np.exp(_class_odds(weights, tree.bias[node], features))
+        miss, total = _class_weights(weights, tree.bias[node], features)
+        miss *= (-1 / total)[:, None]
         miss[np.arange(len(miss)), choice] += 1
+        times = np.bincount(features.ravel(), minlength=FEATURES)
+        used = np.flatnonzero(times)
+        row = np.cumsum(times > 0) - 1
+        uses[used] += times[used]
+        change, cells = np.zeros(len(used) * CLASSES, np.float32), np.arange(CLASSES)
         for kind in features:
-            order = np.argsort(kind.astype(np.uint16), kind="stable")
-            first = np.flatnonzero(np.diff(kind[order], prepend=-1))
-            which = kind[order[first]]
-            uses[which] += np.diff(first, append=len(kind))
-            weights[which] += RATE * np.add.reduceat(miss[order], first, axis=0) / (uses[which] + PRIOR)[:, None]
+            np.add.at(change, (row[kind][:, None] * CLASSES + cells).ravel(), miss.ravel())
+        weights[used] += change.reshape(-1, CLASSES) * (RATE / (uses[used] + PRIOR))[:, None]
 
 
 def train_weights(texts: DataFrame, counts: WordCounts) -> np.ndarray:
@@ -181,6 +187,7 @@ def train_weights(texts: DataFrame, counts: WordCounts) -> np.ndarray:
     tree = word_tree(counts)
     weights, uses = np.zeros((FEATURES, CLASSES), np.float32), np.zeros(FEATURES, np.float32)
     part = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
+    texts = texts.coalesce(1 + counts.tokens // TASK_TOKENS)
     for turn in range(ROUNDS):
         weights, uses = _train_round(texts.where(part == turn), tree, weights, uses)
     return weights
@@ -240,7 +247,8 @@ def score_texts(documents: DataFrame, counts: WordCounts, weights: np.ndarray) -
                 leaves = tree.leaves(words)
                 odds = np.zeros(len(words))
                 for token, node, choice, features in tree.choices(leaves, _features(words, texts)):
-                    chosen = _class_odds(weights, tree.bias[node], features)[np.arange(len(token)), choice]
+                    weight, total = _class_weights(weights, tree.bias[node], features)
+                    chosen = np.log(weight[np.arange(len(token)), choice] / total)
                     odds[token[0]: token[-1] + 1] = np.bincount(token - token[0], chosen)
                 odds /= np.log(10)
                 hit = leaves < len(tree.words)
