@@ -101,12 +101,15 @@ class WordTree:
         """``(token, node, choice, features)`` of every choice on the way to ``leaves``, some at a time."""
         for at in range(0, len(leaves), STEP_TOKENS // 2):
             part = leaves[at: at + STEP_TOKENS // 2]
-            depth = self.depth[part]
-            token = np.repeat(np.arange(len(part)), depth)
-            level = np.arange(len(token)) - np.repeat(np.cumsum(depth) - depth, depth)
-            node = self.node[part[token], level]
-            code = codes[:, at + token] + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            yield at + token, node, self.choice[part[token], level], (code >> np.uint64(48)).astype(np.int32)
+            depth = self.depth.take(part)
+            first = np.cumsum(depth) - depth
+            place = np.repeat(part * LEVELS - first, depth)
+            place += np.arange(len(place))
+            node = self.node.take(place)
+            code = np.repeat(codes[:, at: at + len(part)], depth, axis=1)
+            code += node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            code >>= np.uint64(48)
+            yield np.repeat(np.arange(at, at + len(part)), depth), node, self.choice.take(place), code.view(np.int64)
 
 
 def word_tree(counts: WordCounts) -> WordTree:
@@ -137,9 +140,9 @@ def word_tree(counts: WordCounts) -> WordTree:
 
 def _class_weights(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unscaled weight of every class for each choice, and their sums."""
-    logits = weights[features[0]]
-    logits += weights[features[1]]
-    logits += weights[features[2]]
+    logits = weights.take(features[0], axis=0)
+    logits += weights.take(features[1], axis=0)
+    logits += weights.take(features[2], axis=0)
     logits += bias
     np.minimum(logits, LARGEST, out=logits)
     np.exp(logits, out=logits)
@@ -168,17 +171,22 @@ def count_words(texts: DataFrame) -> WordCounts:
 def _learn(weights: np.ndarray, uses: np.ndarray, tree: WordTree, words: np.ndarray, texts: np.ndarray) -> None:
     """Update ``weights`` and how often each row was used with the tokens of some texts."""
     for _, node, choice, features in tree.choices(tree.leaves(words), _features(words, texts)):
-        miss, total = _class_weights(weights, tree.bias[node], features)
+        miss, total = _class_weights(weights, tree.bias.take(node, axis=0), features)
         miss *= (-1 / total)[:, None]
         miss[np.arange(len(miss)), choice] += 1
         times = np.bincount(features.ravel(), minlength=FEATURES)
         used = np.flatnonzero(times)
         row = np.cumsum(times > 0) - 1
         uses[used] += times[used]
-        change, cells = np.zeros(len(used) * CLASSES, np.float32), np.arange(CLASSES)
+        # Two floats are added at a time, as one complex number.  The view also gives the amounts numpy's own
+        # dtype: weights sent to a task bring another one, which makes add.at fifteen times slower.
+        change = np.zeros(len(used) * CLASSES // 2, np.complex64)
+        cells = np.arange(len(change)).reshape(len(used), -1)
+        amounts = miss.ravel().view(np.complex64)
         for kind in features:
-            np.add.at(change, (row[kind][:, None] * CLASSES + cells).ravel(), miss.ravel())
-        weights[used] += change.reshape(-1, CLASSES) * (RATE / (uses[used] + PRIOR))[:, None]
+            np.add.at(change, cells.take(row.take(kind), axis=0).ravel(), amounts)
+        steps = change.view(np.float32).reshape(-1, CLASSES) * (RATE / (uses[used] + PRIOR))[:, None]
+        weights[used] = weights.take(used, axis=0) + steps
 
 
 def train_weights(texts: DataFrame, counts: WordCounts) -> np.ndarray:
@@ -247,7 +255,7 @@ def score_texts(documents: DataFrame, counts: WordCounts, weights: np.ndarray) -
                 leaves = tree.leaves(words)
                 odds = np.zeros(len(words))
                 for token, node, choice, features in tree.choices(leaves, _features(words, texts)):
-                    weight, total = _class_weights(weights, tree.bias[node], features)
+                    weight, total = _class_weights(weights, tree.bias.take(node, axis=0), features)
                     chosen = np.log(weight[np.arange(len(token)), choice] / total)
                     odds[token[0]: token[-1] + 1] = np.bincount(token - token[0], chosen)
                 odds /= np.log(10)
