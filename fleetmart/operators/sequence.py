@@ -106,22 +106,20 @@ def previous_row(
     keys, order, values = list(keys), list(order), list(values)
     packed = F.struct(*[F.col(v).alias(v) for v in values])
     local_w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    # The last row of each bucket is a grouped max, combined per task before
-    # the shuffle, so the summary moves at most one row per key and bucket
-    # from each task.
-    last_in_bucket = (
-        df.groupBy(*keys, bucket)
-        .agg(F.max(F.struct(*[F.col(c) for c in order], packed.alias("_v"))).alias("_last"))
-        .select(*keys, bucket, F.col("_last._v").alias("_last_v"))
+    follows = F.lag(F.lit(True), 1, False).over(local_w)
+    final = ~F.lead(F.lit(True), 1, False).over(local_w)
+    scanned = df.select(
+        "*", *[F.lag(v).over(local_w).alias(f"_lag_{v}") for v in values], follows.alias("_follows"), final.alias("_final")
     )
+    # The last row of each bucket comes from the same scan, so whole rows are shuffled only
+    # once, provided that ``df`` is already filtered to rows with keys.
+    last_in_bucket = scanned.where("_final").select(*keys, bucket, packed.alias("_last_v"))
     carry = last_in_bucket.select(
         *keys, bucket, F.lag("_last_v").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carry")
     )
-    out = df.withColumn("_lag", F.lag(packed).over(local_w)).join(carry, on=[*keys, bucket], how="left")
-    prev = F.coalesce(F.col("_lag"), F.col("_carry"))
-    out = out.withColumn("_prev", prev)
+    out = scanned.join(carry, on=[*keys, bucket], how="left")
     return out.select(
         *df.columns,
-        *[F.col(f"_prev.{v}").alias(prefix + v) for v in values],
-        F.col("_prev").isNotNull().alias("_has_previous"),
+        *[F.when(F.col("_follows"), F.col(f"_lag_{v}")).otherwise(F.col(f"_carry.{v}")).alias(prefix + v) for v in values],
+        (F.col("_follows") | F.col("_carry").isNotNull()).alias("_has_previous"),
     )

@@ -136,8 +136,9 @@ def validate(spark: SparkSession, layout: RunLayout, source_dir: str | None = No
     of each table tagged with their rule, the rule report and the distinct bad
     values of the domain rules with their counts.  Missing source tables read
     as empty, and rules on columns that a table lacks are skipped.
-    Each table's tagged rows are staged once in a scratch zone and both its
-    clean and rejected outputs read that copy.
+    The tagged rows of a table are staged once in a scratch zone and both its
+    clean and rejected outputs read that copy, except for the logbook, whose rows
+    are judged one by one and need no copy.
     """
     started = layout.ledger.begin(spark, "validate", "extract" if source_dir is None else None)
     zone, suffix = (layout.raw, "") if source_dir is None else (Zone(source_dir), ".parquet")

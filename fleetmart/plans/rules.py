@@ -315,7 +315,7 @@ def validate_all(tables: dict[str, DataFrame], materialize: Callable[[DataFrame,
     lb = untagged("technicallogbookorders")
     if usable("BR5"):
         lb = _then(lb, first_failing(lb, ["BR5"]))
-    tagged["technicallogbookorders"] = mat(lb, "technicallogbookorders")
+    tagged["technicallogbookorders"] = lb  # row rules only: cheaper to judge again than to store
 
     me = tagged["maintenanceevents"]
     me_rules = [r for r in ("BR6", "BR7", "BR10a", "BR10b", "BR10c", "BR10d") if usable(r)]

@@ -27,7 +27,7 @@ class Zone:
 def stage(df: DataFrame, zone: Zone, table: str) -> str:
     """Write ``df`` as table ``table`` of ``zone``, replacing any earlier copy."""
     path = zone.path(table)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -56,6 +56,16 @@ def test_previous_row_matches_sorted_neighbour(spark):
             assert got[i] == ((seq[j - 1][1], True) if j else (None, False))
 
 
+def test_previous_row_shuffles_whole_rows_once(spark):
+    df = spark.createDataFrame(random_points(2), "k string, o long, v long, i long").withColumn("b", bucket_of(F.col("o"), 5))
+    out = previous_row(df.where("k IS NOT NULL"), ["k"], ["o", "v", "i"], ["v"], bucket="b")
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    whole = [line for line in final.splitlines() if " Exchange hashpartitioning(k#" in line and ", b#" in line]
+    assert len(whole) <= 2  # the rows, and the summary with one row per bucket
+
+
 def random_intervals(seed: int, n: int = 120):
     rng = random.Random(seed)
     out = []
