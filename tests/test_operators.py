@@ -121,6 +121,17 @@ def test_overlapping_pairs_reports_each_pair_once(spark):
     assert got == want
 
 
+def test_overlapping_pairs_spreads_a_crowded_key_by_day(spark):
+    hours = spark.range(0, 40 * 24, numPartitions=1).select(
+        F.lit("A").alias("k"), F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00' + id * INTERVAL '1' HOUR").alias("s"), "id"
+    )
+    span = lambda p: hours.select("k", F.col("s").alias(p + "s"), F.expr("s + INTERVAL '1' HOUR").alias(p + "e"), F.col("id").alias(p + "i"))
+    pairs = overlapping_pairs(span("l"), span("r"), "k", ("ls", "le"), ("rs", "re"))
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40 * 24
+    assert max(per_task) < sum(per_task)
+
+
 def test_keep_first_and_surplus(spark):
     rows = [("x", 2, None), ("x", 1, "b"), ("x", 1, None), (None, 5, "a"), (None, 4, "z"), ("y", 1, "a"), ("y", 1, "a")]
     df = spark.createDataFrame(rows, "k string, a int, b string")
